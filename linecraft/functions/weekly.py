@@ -26,7 +26,7 @@ def weekly_date(line: Column) -> Column:
     year = weekly_group(line, 1).try_cast("int")
     month = weekly_group(line, 2).try_cast("int")
     day = weekly_group(line, 3).try_cast("int")
-    return F.when(year >= 1, F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), F.lit("yyyy-MM-dd")))
+    return F.when(year >= 1, F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd"))
 
 
 def month_name(month: Column) -> Column:
