@@ -12,9 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Common Log Format: host, identity, user, [time], "method endpoint protocol",
-# status and size.  The leading (?d) makes only "\n" a line terminator for ".",
-# which is how the grammar has always been read.
-LOG_LINE_PATTERN = r'(?d)(\S+) (\S+) (\S+) \[(.+)\] "([A-Z]*) *(\S+) *(.*)" (\d+) (\S+)'
+# status and size.
+LOG_GRAMMAR = r'(\S+) (\S+) (\S+) \[(.+)\] "([A-Z]*) *(\S+) *(.*)" (\d+) (\S+)'
+
+# The same grammar as searched on the JVM.  (?d) makes only "\n" a line
+# terminator for ".".  (?<!\S) lets a match start only where a run of
+# non-whitespace starts: the host must run up to the next space, so every start
+# inside one run succeeds or fails together, and skipping them changes no
+# match while keeping the search linear on long lines of junk.
+LOG_LINE_PATTERN = r"(?d)(?<!\S)" + LOG_GRAMMAR
 
 # Log time: dd/Mon/yyyy:HH:mm:ss, a space, then a five-character offset.
 LOG_TIME_PATTERN = r"(\d{2})/(\w{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) (\S{5})"
@@ -25,26 +31,25 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "
 # A response size is "-" (nothing sent) or a plain decimal number.
 SIZE_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Capture group of each field in LOG_LINE_PATTERN.
-LOG_FIELD_GROUPS = {
-    "host": 1,
-    "remote_identity": 2,
-    "local_identity": 3,
-    "time_text": 4,
-    "method": 5,
-    "endpoint": 6,
-    "protocol": 7,
-    "status_text": 8,
-    "size_text": 9,
-}
-
-_POS_INF = F.lit(float("inf"))
-_NEG_INF = F.lit(float("-inf"))
-
-
-def log_field(line: Column, field: str) -> Column:
-    """Text of one captured field of the log grammar ('' when the line does not match)."""
-    return F.regexp_extract(line, LOG_LINE_PATTERN, LOG_FIELD_GROUPS[field])
+# Fields captured by LOG_GRAMMAR, in group order.
+LOG_FIELDS = [
+    "host",
+    "remote_identity",
+    "local_identity",
+    "time_text",
+    "method",
+    "endpoint",
+    "protocol",
+    "status_text",
+    "size_text",
+]
+
+# One search that rewrites a matching line into its nine fields joined by "\n".
+# No field can hold a "\n" (neither \S nor "." under (?d) matches it), so
+# splitting on it recovers the fields exactly.  The lazy prefix finds the
+# leftmost match, as a plain search does; the suffix swallows the rest.
+_FIELDS_PATTERN = r"^(?s:.*?)" + LOG_LINE_PATTERN + r"(?s:.*)"
+_FIELDS_REPLACEMENT = "\n".join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
 
 
 def matches_log_grammar(line: Column) -> Column:
@@ -52,6 +57,19 @@ def matches_log_grammar(line: Column) -> Column:
     return line.rlike(LOG_LINE_PATTERN)
 
 
+def log_fields(line: Column) -> Column:
+    """The nine captured fields of a line as an array, from a single regex search.
+
+    Only meaningful where ``matches_log_grammar`` holds.
+    """
+    return F.split(F.regexp_replace(line, _FIELDS_PATTERN, _FIELDS_REPLACEMENT), "\n", -1)
+
+
+def log_field(line: Column, field: str) -> Column:
+    """Text of one captured field of the log grammar ('' when the line does not match)."""
+    return F.regexp_extract(line, LOG_LINE_PATTERN, LOG_FIELDS.index(field) + 1)
+
+
 def parse_status(status_text: Column) -> Column:
     """Status digits as a 32-bit int; NULL when they overflow it."""
     return status_text.try_cast("int")
@@ -60,7 +78,7 @@ def parse_status(status_text: Column) -> Column:
 def parse_size(size_text: Column) -> Column:
     """Response size as a double: '-' is 0, a finite decimal number is itself, anything else NULL."""
     number = size_text.try_cast("double")
-    finite = number.isNotNull() & (number != _POS_INF) & (number != _NEG_INF)
+    finite = number.isNotNull() & (number != F.lit(float("inf"))) & (number != F.lit(float("-inf")))
     return (
         F.when(size_text == "-", F.lit(0.0))
         .when(size_text.rlike(SIZE_NUMBER_PATTERN) & finite, number)
@@ -68,6 +86,34 @@ def parse_size(size_text: Column) -> Column:
     )
 
 
+_TIME_FIELDS_PATTERN = r"^(?s:.*?)" + LOG_TIME_PATTERN + r"(?s:.*)"
+_TIME_FIELDS_REPLACEMENT = "$3-$2-$1-$4-$5-$6"
+
+
+def log_time_parts(text: Column) -> Column:
+    """``[year, month name, day, hour, minute, second]`` of the first log timestamp in ``text``, one search.
+
+    Only meaningful where ``text`` matches ``LOG_TIME_PATTERN``.
+    """
+    return F.split(F.regexp_replace(text, _TIME_FIELDS_PATTERN, _TIME_FIELDS_REPLACEMENT), "-", -1)
+
+
+def time_from_parts(parts: Column, matched: Column) -> Column:
+    """Wall-clock timestamp from ``log_time_parts``; NULL unless matched and a real time before second 60."""
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.get(parts, 1))
+    second = F.get(parts, 5).try_cast("int")
+    stamp = F.try_make_timestamp_ntz(
+        F.get(parts, 0).try_cast("int"),
+        month.cast("int"),
+        F.get(parts, 2).try_cast("int"),
+        F.get(parts, 3).try_cast("int"),
+        F.get(parts, 4).try_cast("int"),
+        second,
+    )
+    ok = matched & (month > 0) & (second < 60)
+    return F.when(ok, stamp).otherwise(F.lit(None).cast("timestamp_ntz"))
+
+
 def parse_log_time(text: Column) -> Column:
     """Wall-clock time of a log timestamp such as ``01/Aug/1995:00:00:01 -0400``.
 
@@ -76,19 +122,4 @@ def parse_log_time(text: Column) -> Column:
     An unknown or wrongly cased month, an impossible date, second 60 or a
     missing match all give NULL.  The session time zone plays no part.
     """
-    def group(i: int) -> Column:
-        return F.regexp_extract(text, LOG_TIME_PATTERN, i)
-
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), group(2))
-    second = group(6).try_cast("int")
-    stamp = F.try_make_timestamp_ntz(
-        group(3).try_cast("int"),
-        month.cast("int"),
-        group(1).try_cast("int"),
-        group(4).try_cast("int"),
-        group(5).try_cast("int"),
-        second,
-    )
-    return F.when(text.rlike(LOG_TIME_PATTERN) & (month > 0) & (second < 60), stamp).otherwise(
-        F.lit(None).cast("timestamp_ntz")
-    )
+    return time_from_parts(log_time_parts(text), text.rlike(LOG_TIME_PATTERN))

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.functions.weblog import (
-    log_field,
+    LOG_FIELDS,
+    LOG_TIME_PATTERN,
+    log_fields,
+    log_time_parts,
     matches_log_grammar,
-    parse_log_time,
+    time_from_parts,
     parse_size,
     parse_status,
 )
@@ -46,33 +49,57 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Every input column is kept.  A line is valid when it contains the log
     grammar, its status fits a 32-bit int and its size is ``-`` (read as 0)
     or a finite number.  An unreadable time leaves a valid record with a NULL
-    ``time``.  Invalid lines get NULL in every parsed column.  Only the
-    columns a caller goes on to use are ever extracted: Catalyst prunes the
-    rest of the expressions.
+    ``time``.  Invalid lines get NULL in every parsed column.
+
+    The grammar is searched once per line for all nine fields, and the time
+    pattern once per time text.  Both searches run in ``inline`` generators:
+    a filter on the typed columns (such as ``is_valid``) cannot be pushed
+    below a generator's output, so the searches are never repeated inside a
+    pushed-down filter or in every column derived from them.
     """
     line = F.col(line_col)
-    status = parse_status(log_field(line, "status_text"))
-    size = parse_size(log_field(line, "size_text"))
-    is_valid = matches_log_grammar(line) & status.isNotNull() & size.isNotNull()
+    searched = lines.select(
+        "*",
+        F.inline(F.array(F.struct(matches_log_grammar(line).alias("_matched"), log_fields(line).alias("_fields")))),
+    )
+    time_text = F.get(F.col("_fields"), LOG_FIELDS.index("time_text"))
+    timed = searched.select(
+        "*",
+        F.inline(
+            F.array(
+                F.struct(
+                    (F.col("_matched") & time_text.rlike(LOG_TIME_PATTERN)).alias("_time_matched"),
+                    log_time_parts(time_text).alias("_time_parts"),
+                )
+            )
+        ),
+    )
+
+    def field(name: str):
+        return F.get(F.col("_fields"), LOG_FIELDS.index(name))
+
+    status = parse_status(field("status_text"))
+    size = parse_size(field("size_text"))
+    is_valid = F.coalesce(F.col("_matched") & status.isNotNull() & size.isNotNull(), F.lit(False))
 
     def keep(c):
         return F.when(is_valid, c)
 
     parsed = {
-        "host": keep(log_field(line, "host")),
-        "remote_identity": keep(log_field(line, "remote_identity")),
-        "local_identity": keep(log_field(line, "local_identity")),
-        "time": keep(parse_log_time(log_field(line, "time_text"))),
-        "method": keep(log_field(line, "method")),
-        "endpoint": keep(log_field(line, "endpoint")),
-        "protocol": keep(log_field(line, "protocol")),
+        "host": keep(field("host")),
+        "remote_identity": keep(field("remote_identity")),
+        "local_identity": keep(field("local_identity")),
+        "time": keep(time_from_parts(F.col("_time_parts"), F.col("_time_matched"))),
+        "method": keep(field("method")),
+        "endpoint": keep(field("endpoint")),
+        "protocol": keep(field("protocol")),
         "status_code": keep(status),
         "size": keep(size),
     }
-    return lines.select(
-        "*",
+    return timed.select(
+        *[F.col(c) for c in lines.columns],
         *[c.alias(name) for name, c in parsed.items()],
-        F.coalesce(is_valid, F.lit(False)).alias("is_valid"),
+        is_valid.alias("is_valid"),
     )
 
 

@@ -162,3 +162,10 @@ SELECT p.file_name, r.n_rows AS rows, count(*) AS lines,
        count(*) FILTER (WHERE is_valid AND time IS NULL) AS null_time
 FROM parsed p JOIN rows r USING (file_name)
 GROUP BY p.file_name, r.n_rows"""
+
+VALID_RECORDS_SQL = _VALID + """
+SELECT file_name, pos, host, remote_identity, local_identity, time, method, endpoint, protocol, status_code, size
+FROM valid"""
+
+DAILY_HOSTS_AND_REQUESTS_SQL = _DAILY + """
+SELECT day, count(DISTINCT host) AS unique_hosts, count(*) AS requests FROM daily GROUP BY day ORDER BY day"""

@@ -71,3 +71,6 @@ WEEKLY_SERIES_UPSERT_SQL = _VALID + """
 SELECT file_name, week_start, pos, arg, bsas, caba, mdza, stafe, cba
 FROM (SELECT *, row_number() OVER (PARTITION BY file_name, week_start ORDER BY pos DESC) AS r FROM valid)
 WHERE r = 1"""
+
+VALID_WEEKLY_RECORDS_SQL = _VALID + """
+SELECT file_name, pos, week_start, arg, bsas, caba, mdza, stafe, cba FROM valid"""
