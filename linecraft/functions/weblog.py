@@ -57,12 +57,33 @@ def matches_log_grammar(line: Column) -> Column:
     return line.rlike(LOG_LINE_PATTERN)
 
 
+def searched_log_line(line: Column) -> Column:
+    """The result of one grammar search over ``line`` (see ``log_fields_of``).
+
+    A "\n" is appended before the search.  No field can contain it, so it
+    never changes the match; a matching line comes back as its fields (the
+    last one, the size, is never empty), and a line that does not match
+    comes back unchanged, still ending in the "\n".
+    """
+    return F.regexp_replace(F.concat(line, F.lit("\n")), _FIELDS_PATTERN, _FIELDS_REPLACEMENT)
+
+
+def log_line_matched(searched: Column) -> Column:
+    """Whether the searched line matched the grammar."""
+    return ~searched.endswith("\n")
+
+
+def log_fields_of(searched: Column) -> Column:
+    """The nine captured fields, as an array, of a searched line that matched."""
+    return F.split(searched, "\n", -1)
+
+
 def log_fields(line: Column) -> Column:
     """The nine captured fields of a line as an array, from a single regex search.
 
     Only meaningful where ``matches_log_grammar`` holds.
     """
-    return F.split(F.regexp_replace(line, _FIELDS_PATTERN, _FIELDS_REPLACEMENT), "\n", -1)
+    return log_fields_of(searched_log_line(line))
 
 
 def log_field(line: Column, field: str) -> Column:
@@ -90,12 +111,25 @@ _TIME_FIELDS_PATTERN = r"^(?s:.*?)" + LOG_TIME_PATTERN + r"(?s:.*)"
 _TIME_FIELDS_REPLACEMENT = "$3-$2-$1-$4-$5-$6"
 
 
+def searched_log_time(text: Column) -> Column:
+    """One search of the time pattern: ``yyyy-Mon-dd-HH-mm-ss`` when it matches.
+
+    As for log lines, a "\n" is appended first: a match never ends in it
+    (the parts are digits and letters) and a miss always does.
+    """
+    return F.regexp_replace(F.concat(text, F.lit("\n")), _TIME_FIELDS_PATTERN, _TIME_FIELDS_REPLACEMENT)
+
+
+def log_time_matched(searched: Column) -> Column:
+    return ~searched.endswith("\n")
+
+
 def log_time_parts(text: Column) -> Column:
     """``[year, month name, day, hour, minute, second]`` of the first log timestamp in ``text``, one search.
 
     Only meaningful where ``text`` matches ``LOG_TIME_PATTERN``.
     """
-    return F.split(F.regexp_replace(text, _TIME_FIELDS_PATTERN, _TIME_FIELDS_REPLACEMENT), "-", -1)
+    return F.split(searched_log_time(text), "-", -1)
 
 
 def time_from_parts(parts: Column, matched: Column) -> Column:
@@ -122,4 +156,5 @@ def parse_log_time(text: Column) -> Column:
     An unknown or wrongly cased month, an impossible date, second 60 or a
     missing match all give NULL.  The session time zone plays no part.
     """
-    return time_from_parts(log_time_parts(text), text.rlike(LOG_TIME_PATTERN))
+    searched = searched_log_time(text)
+    return time_from_parts(F.split(searched, "-", -1), log_time_matched(searched))

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from linecraft.functions.weblog import (
     LOG_FIELDS,
-    LOG_TIME_PATTERN,
-    log_fields,
-    log_time_parts,
-    matches_log_grammar,
+    log_fields_of,
+    log_line_matched,
+    log_time_matched,
+    searched_log_line,
+    searched_log_time,
     time_from_parts,
     parse_size,
     parse_status,
@@ -57,22 +58,22 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     below a generator's output, so the searches are never repeated inside a
     pushed-down filter or in every column derived from them.
     """
-    line = F.col(line_col)
-    searched = lines.select(
-        "*",
-        F.inline(F.array(F.struct(matches_log_grammar(line).alias("_matched"), log_fields(line).alias("_fields")))),
+    def once(df: DataFrame, **columns) -> DataFrame:
+        # Columns made by a generator are computed exactly once per row.
+        return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+    searched = once(lines, _line=searched_log_line(F.col(line_col)))
+    split = once(
+        searched,
+        _matched=log_line_matched(F.col("_line")),
+        _fields=log_fields_of(F.col("_line")),
     )
     time_text = F.get(F.col("_fields"), LOG_FIELDS.index("time_text"))
-    timed = searched.select(
+    timed = once(split, _time=searched_log_time(time_text))
+    timed = timed.select(
         "*",
-        F.inline(
-            F.array(
-                F.struct(
-                    (F.col("_matched") & time_text.rlike(LOG_TIME_PATTERN)).alias("_time_matched"),
-                    log_time_parts(time_text).alias("_time_parts"),
-                )
-            )
-        ),
+        (F.col("_matched") & log_time_matched(F.col("_time"))).alias("_time_matched"),
+        F.split(F.col("_time"), "-", -1).alias("_time_parts"),
     )
 
     def field(name: str):

@@ -54,4 +54,5 @@ def test_global_top_k_is_bounded(spark, sf001):
 
 def test_grammar_searched_once_per_line(spark, sf001):
     plan = _plan(weblog_jobs.not_found_daily_report(spark, sf001))
-    assert plan.count("regexp_replace(line") == 1
+    assert plan.count("regexp_replace(concat(line") == 1
+    assert "RLIKE(line" not in plan
