@@ -21,10 +21,35 @@ def _cols(cols: Sequence[str | Column] | str | Column) -> list[str | Column]:
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, for tables whose repeated deliveries are exact copies.
 
-    The shuffle is hash-partitioned on the full key, so even a file or book
-    that holds a third of all rows spreads evenly over the tasks.
+    The landed tables promise that rows sharing their key are identical in
+    every column, and every column derived from them is too, so the distinct
+    rows are exactly one row per key.  Grouping on all columns plans as a
+    hash aggregate with partial de-duplication before the shuffle, whereas
+    keeping the first of the other columns would force two full sorts.  The
+    shuffle is hash-partitioned on all columns, so even a file or book that
+    holds a third of all rows spreads evenly over the tasks.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} not in {df.columns}")
+    return df.distinct()
+
+
+def spread_coarse_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan has fewer partitions than the cluster has cores.
+
+    A large file stored as one row group (or any unsplittable file) is read
+    by a single task, which would then parse every line alone.  Spreading
+    such input first puts every core to work, and because the rows end up
+    partitioned on the line key, de-duplicating copies afterwards needs no
+    further shuffle.  Input that already arrives in many splits is left as
+    it is: parsing then runs where the data is read and only the narrow
+    parsed columns are shuffled.
+    """
+    spark = df.sparkSession
+    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return df
+    return df.repartition(*keys)
 
 
 def count_by(df: DataFrame, keys: Sequence[str | Column] | str | Column, name: str = "n") -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators import text as ops
+from linecraft.operators.common import spread_coarse_input
 from linecraft.sources import read_table, write_lines
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "book_lines")
+    return spread_coarse_input(read_table(spark, folder, "book_lines"), ops.BOOK_LINE_KEY)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +122,7 @@ def numbered_lines_export(spark: SparkSession, folder: str, output: str | None =
     With ``output`` the text lines are written to that new folder; the job
     fails without writing if it already exists.
     """
-    numbered = ops.numbered_text(ops.number_lines(_raw(spark, folder)))
+    numbered = ops.numbered_text(ops.number_lines(read_table(spark, folder, "book_lines")))
     if output is not None:
         write_lines(numbered, output, "text")
     return numbered
@@ -132,7 +133,7 @@ def inverted_index_job(spark: SparkSession, folder: str, output: str | None = No
 
     With ``output`` the index is also written there as a Parquet table.
     """
-    index = ops.inverted_index(ops.number_lines(_raw(spark, folder)))
+    index = ops.inverted_index(ops.number_lines(read_table(spark, folder, "book_lines")))
     if output is not None:
         index.write.mode("errorifexists").parquet(output)
     return index

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators import weblog as ops
-from linecraft.operators.common import drop_copies
+from linecraft.operators.common import drop_copies, spread_coarse_input
 from linecraft.sources import read_table
 
 PARSED_COLUMNS = ["file_name", "pos", "line", *ops.RECORD_COLUMNS, "is_valid"]
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "access_log")
+    return spread_coarse_input(read_table(spark, folder, "access_log"), ops.LINE_KEY)
 
 
 def _records(spark: SparkSession, folder: str, *columns: str, distinct_lines: bool = True) -> DataFrame:
