@@ -193,6 +193,17 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return number_rows(lines.select(*BOOK_LINE_KEY, "line"), BOOK_LINE_KEY, "n", distinct_keys=True)
 
 
+def number_file_lines(positioned: DataFrame) -> DataFrame:
+    """Number lines read with ``read_lines(..., with_position=True)`` 1..N in file order.
+
+    Files are taken in path order and lines in their order inside each file,
+    however many splits the files were read in: ``file_block_start`` orders
+    the splits of a file and ``pos`` the lines inside a split.
+    """
+    order = ["file_name", "file_block_start", "pos"]
+    return number_rows(positioned.select(*order, "line"), order, "n").select("n", "file_name", "line")
+
+
 def numbered_text(numbered: DataFrame) -> DataFrame:
     """``n, book_id, line_no, text`` with ``text`` = number, tab, line."""
     return numbered.select(

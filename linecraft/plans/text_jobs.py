@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linecraft.operators import text as ops
 from linecraft.operators.common import spread_coarse_input
-from linecraft.sources import read_table, write_lines
+from linecraft.sources import read_lines, read_table, write_lines
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,3 +137,16 @@ def inverted_index_job(spark: SparkSession, folder: str, output: str | None = No
     if output is not None:
         index.write.mode("errorifexists").parquet(output)
     return index
+
+
+def number_text_files(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Number the lines of plain text files 1..N in file order as ``n<TAB>line``.
+
+    ``path`` is a text file, folder or glob.  With ``output`` the numbered
+    lines are written there as text; the job fails without writing if it exists.
+    """
+    numbered = ops.number_file_lines(read_lines(spark, path, with_position=True))
+    text = numbered.select("n", "file_name", F.concat(F.col("n").cast("string"), F.lit("\t"), F.col("line")).alias("text"))
+    if output is not None:
+        write_lines(text, output, "text")
+    return text
