@@ -224,18 +224,27 @@ def size_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_top_endpoints(records: DataFrame, k: int = 10, candidates: int = 100, tracked: int = 10000) -> DataFrame:
-    """Heavy-hitter endpoints found with a bounded frequent-items sketch.
-
-    Pass one folds every record into one frequent-items sketch per task
-    (``approx_top_k``, at most ``tracked`` items each) and merges the sketches
-    into ``candidates`` heavy hitters.  Pass two counts only those candidates
-    exactly; the candidate list has a fixed upper size, so it is broadcast.
-    The reported counts are therefore exact for the endpoints returned.
+def approx_top_endpoints(
+    records: DataFrame, k: int = 10, buckets: int = 64, per_bucket: int | None = None, tracked: int = 10000
+) -> DataFrame:
+    """Heavy-hitter endpoints found with bounded frequent-items sketches, reported with exact counts.
+
+    Pass one hashes endpoints into ``buckets`` disjoint groups and folds each
+    group into a frequent-items sketch (``approx_top_k``, at most ``tracked``
+    items per sketch), merged per group in parallel, never in one task.  An
+    endpoint frequent overall is frequent within its own group, so the
+    groups' leaders (``per_bucket`` each, ``3 * k`` by default) hold every
+    candidate for the overall top ``k``.  Pass two counts only those
+    candidates exactly; their number is at most ``buckets * per_bucket``, a
+    fixed bound, so the list is broadcast.
     """
-    sketch = records.agg(F.expr(f"approx_top_k(endpoint, {int(candidates)}, {int(tracked)})").alias("top"))
-    heavy = sketch.select(F.explode("top").alias("t")).select(F.col("t.item").alias("endpoint"))
-    exact = count_by(records.join(F.broadcast(heavy), "endpoint", "left_semi"), "endpoint")
+    per_bucket = per_bucket or 3 * k
+    bucket = F.pmod(F.xxhash64("endpoint"), F.lit(buckets)).alias("bucket")
+    sketches = records.groupBy(bucket).agg(
+        F.expr(f"approx_top_k(endpoint, {int(per_bucket)}, {int(tracked)})").alias("top")
+    )
+    candidates = sketches.select(F.explode("top").alias("t")).select(F.col("t.item").alias("endpoint"))
+    exact = count_by(records.join(F.broadcast(candidates), "endpoint", "left_semi"), "endpoint")
     return top_k(exact, "n", "endpoint", k)
 
 

@@ -26,13 +26,19 @@ RECORD_SCHEMA = (
 
 
 def parsed_stream(lines: DataFrame) -> DataFrame:
-    """Parsed, de-duplicated stream of log lines (one per file and position)."""
-    return ops.parse_access_log(lines.dropDuplicates(ops.LINE_KEY))
+    """Parsed, de-duplicated stream of log lines (one per file and position).
+
+    Lines are hash-partitioned on their key first: a micro-batch of a few
+    large files is then parsed by every core, and the de-duplication state
+    uses that same partitioning, so no second shuffle follows.
+    """
+    return ops.parse_access_log(lines.repartition(*ops.LINE_KEY).dropDuplicates(ops.LINE_KEY))
 
 
 def valid_stream(lines: DataFrame, *columns: str) -> DataFrame:
     """Valid records of a line stream, projected to ``columns``, one per file and position."""
-    records = ops.valid_log_records(ops.parse_access_log(lines)).select(*ops.LINE_KEY, *columns)
+    spread = lines.repartition(*ops.LINE_KEY)
+    records = ops.valid_log_records(ops.parse_access_log(spread)).select(*ops.LINE_KEY, *columns)
     return records.dropDuplicates(ops.LINE_KEY)
 
 
