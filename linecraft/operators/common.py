@@ -96,3 +96,40 @@ def share_within(df: DataFrame, measure: str, group: Sequence[str] | str | None,
     w = Window.partitionBy(*_cols(group)) if group else Window.partitionBy()
     total = F.sum(measure).over(w)
     return df.withColumn(name, (F.col(measure) / total).cast("double"))
+
+
+def approx_quantiles(
+    df: DataFrame,
+    value: str,
+    fractions: dict[str, float],
+    by: Sequence[str | Column] = (),
+    k: int = 2000,
+    fan_in: int = 1024,
+) -> DataFrame:
+    """Approximate quantiles of ``value`` (per ``by`` group), each a value that occurs in the data.
+
+    Every task folds its rows into one KLL sketch per group (``k`` = 2000
+    keeps the rank error near 0.2%).  The sketches are merged as a tree: a
+    first aggregation keyed by the task's partition number modulo ``fan_in``
+    merges them in parallel, and only ``fan_in`` merged sketches per group
+    reach the last step, however many tasks read the input.  Groups without
+    values get NULL.  ``fractions`` maps output column names to ranks in [0, 1].
+    """
+    groups = [F.col(g) if isinstance(g, str) else g for g in _cols(by)]
+    level1 = df.where(F.col(value).isNotNull()).groupBy(
+        *groups, (F.spark_partition_id() % fan_in).alias("_fan")
+    ).agg(
+        F.kll_sketch_agg_double(F.col(value).cast("double"), k).alias("_sketch"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    keys = [c for c in level1.columns if c not in ("_fan", "_sketch", "_n")]
+    merged = level1.groupBy(*keys).agg(
+        F.kll_merge_agg_double("_sketch", k).alias("_sketch"), F.sum("_n").alias("_n")
+    )
+    return merged.select(
+        *keys,
+        *[
+            F.when(F.col("_n") > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(float(q)))).alias(name)
+            for name, q in fractions.items()
+        ],
+    )

@@ -26,7 +26,7 @@ from linecraft.functions.weblog import (
     parse_size,
     parse_status,
 )
-from linecraft.operators.common import count_by, drop_copies, share_within, top_k, top_k_per_group
+from linecraft.operators.common import approx_quantiles, count_by, drop_copies, share_within, top_k, top_k_per_group
 
 # Columns of a typed request record, in order.
 RECORD_COLUMNS = [
@@ -214,14 +214,9 @@ def endpoint_not_found_rate(records: DataFrame) -> DataFrame:
     )
 
 
-def size_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile of size (Greenwald-Khanna summaries, merged per task)."""
-    q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
-    return records.agg(q.alias("q")).select(
-        F.col("q")[0].cast("double").alias("p50"),
-        F.col("q")[1].cast("double").alias("p90"),
-        F.col("q")[2].cast("double").alias("p99"),
-    )
+def size_quantiles(records: DataFrame) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of size (KLL sketches merged as a tree); NULL with no records."""
+    return approx_quantiles(records, "size", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def approx_top_endpoints(

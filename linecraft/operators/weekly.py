@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linecraft.functions.weekly import SERIES_COLUMNS, month_name, weekly_date, weekly_group, WEEKLY_LINE_PATTERN
+from linecraft.functions.weekly import WEEKLY_LINE_PATTERN, SERIES_COLUMNS, month_name, weekly_date, weekly_group
+from linecraft.operators.common import approx_quantiles
 
 WEEKLY_KEY = ["file_name", "week_start"]
 
@@ -117,13 +118,10 @@ def yearly_monthly_average(weekly: DataFrame, value: str = "arg") -> DataFrame:
     )
 
 
-def monthly_median(weekly: DataFrame, value: str = "arg", accuracy: int = 10000) -> DataFrame:
+def monthly_median(weekly: DataFrame, value: str = "arg") -> DataFrame:
     """Approximate median of ``value`` per month of the year (a value that occurs in the data)."""
-    return (
-        weekly.where(F.col(value).isNotNull())
-        .groupBy(F.month("week_start").cast("int").alias("month"))
-        .agg(F.percentile_approx(value, 0.5, accuracy).cast("double").alias("median_value"))
-    )
+    months = weekly.where(F.col(value).isNotNull()).withColumn("month", F.month("week_start").cast("int"))
+    return approx_quantiles(months, value, {"median_value": 0.5}, by=["month"])
 
 
 def weekly_file_quality(parsed: DataFrame) -> DataFrame:

@@ -66,3 +66,10 @@ def test_heavy_hitters_bounds(spark, request, folder_name):
         assert c <= r["n"] <= c + 0.001 * total
         assert c >= c10 - 0.001 * total
     assert all(e in names for e, c in exact.items() if c > c10 + 0.001 * total)
+
+
+def test_quantiles_of_nothing_are_null(spark):
+    empty = spark.createDataFrame([], "size double")
+    assert wops.size_quantiles(empty).collect()[0].asDict() == {"p50": None, "p90": None, "p99": None}
+    one = spark.createDataFrame([(None,), (7.0,)], "size double")
+    assert wops.size_quantiles(one).collect()[0].asDict() == {"p50": 7.0, "p90": 7.0, "p99": 7.0}
