@@ -133,3 +133,29 @@ def approx_quantiles(
             for name, q in fractions.items()
         ],
     )
+
+
+def approx_distinct(
+    df: DataFrame,
+    value: str,
+    name: str,
+    by: Sequence[str | Column] = (),
+    lg_k: int = 14,
+    fan_in: int = 1024,
+) -> DataFrame:
+    """Estimated number of distinct ``value`` (per ``by`` group) as a double; 0 when there are none.
+
+    Each task builds one HyperLogLog sketch per group (``lg_k`` = 14 gives a
+    relative standard error near 0.8%).  As with the quantile sketches, a
+    first union keyed by the task's partition number modulo ``fan_in`` merges
+    them in parallel, so the final union per group reads at most ``fan_in``
+    sketches however many tasks there were.
+    """
+    groups = [F.col(g) if isinstance(g, str) else g for g in _cols(by)]
+    level1 = df.where(F.col(value).isNotNull()).groupBy(
+        *groups, (F.spark_partition_id() % fan_in).alias("_fan")
+    ).agg(F.hll_sketch_agg(value, lg_k).alias("_sketch"))
+    keys = [c for c in level1.columns if c not in ("_fan", "_sketch")]
+    merged = level1.groupBy(*keys).agg(F.hll_union_agg("_sketch").alias("_sketch"))
+    estimate = F.coalesce(F.hll_sketch_estimate("_sketch").cast("double"), F.lit(0.0))
+    return merged.select(*keys, estimate.alias(name))

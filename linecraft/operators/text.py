@@ -27,7 +27,7 @@ from linecraft.functions.text import (
     strip_whitespace,
     word_length,
 )
-from linecraft.operators.common import count_by, drop_copies, top_k, top_k_per_group
+from linecraft.operators.common import approx_distinct, count_by, drop_copies, top_k, top_k_per_group
 from linecraft.operators.numbering import number_rows
 
 BOOK_LINE_KEY = ["book_id", "line_no"]
@@ -86,9 +86,9 @@ def unique_word_count(word_rows: DataFrame) -> DataFrame:
     return word_rows.agg(F.count_distinct("word").alias("unique_words"))
 
 
-def approx_vocabulary_size(word_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct words."""
-    return word_rows.agg(F.approx_count_distinct("word", rsd).cast("double").alias("unique_words"))
+def approx_vocabulary_size(word_rows: DataFrame) -> DataFrame:
+    """Estimated number of distinct words, from HyperLogLog sketches merged as a tree."""
+    return approx_distinct(word_rows, "word", "unique_words")
 
 
 def mean_word_frequency(word_rows: DataFrame) -> DataFrame:

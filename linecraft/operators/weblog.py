@@ -26,7 +26,7 @@ from linecraft.functions.weblog import (
     parse_size,
     parse_status,
 )
-from linecraft.operators.common import approx_quantiles, count_by, drop_copies, share_within, top_k, top_k_per_group
+from linecraft.operators.common import approx_distinct, approx_quantiles, count_by, drop_copies, share_within, top_k, top_k_per_group
 
 # Columns of a typed request record, in order.
 RECORD_COLUMNS = [
@@ -184,9 +184,9 @@ def unique_host_count(records: DataFrame) -> DataFrame:
     return records.agg(F.count_distinct("host").alias("unique_hosts"))
 
 
-def approx_unique_host_count(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct hosts: fixed memory per task, mergeable."""
-    return records.agg(F.approx_count_distinct("host", rsd).cast("double").alias("unique_hosts"))
+def approx_unique_host_count(records: DataFrame) -> DataFrame:
+    """Estimated distinct hosts from HyperLogLog sketches merged as a tree; 0 with no records."""
+    return approx_distinct(records, "host", "unique_hosts")
 
 
 def host_request_counts(records: DataFrame) -> DataFrame:
@@ -291,14 +291,9 @@ def daily_unique_hosts(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_hosts(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct hosts per day of the month."""
-    return (
-        with_day(records)
-        .groupBy("day")
-        .agg(F.approx_count_distinct("host", rsd).cast("double").alias("unique_hosts"))
-        .orderBy("day")
-    )
+def approx_daily_unique_hosts(records: DataFrame) -> DataFrame:
+    """Estimated distinct hosts per day of the month, from HyperLogLog sketches."""
+    return approx_distinct(with_day(records), "host", "unique_hosts", by=["day"]).orderBy("day")
 
 
 def daily_requests_per_host(records: DataFrame) -> DataFrame:

@@ -73,3 +73,10 @@ def test_quantiles_of_nothing_are_null(spark):
     assert wops.size_quantiles(empty).collect()[0].asDict() == {"p50": None, "p90": None, "p99": None}
     one = spark.createDataFrame([(None,), (7.0,)], "size double")
     assert wops.size_quantiles(one).collect()[0].asDict() == {"p50": 7.0, "p90": 7.0, "p99": 7.0}
+
+
+def test_distinct_estimate_of_nothing_is_zero(spark):
+    empty = spark.createDataFrame([], "host string")
+    assert wops.approx_unique_host_count(empty).collect()[0][0] == 0.0
+    nulls = spark.createDataFrame([(None,), ("a",), ("a",)], "host string")
+    assert wops.approx_unique_host_count(nulls).collect()[0][0] == 1.0
