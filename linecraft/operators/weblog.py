@@ -220,13 +220,19 @@ def size_quantiles(records: DataFrame) -> DataFrame:
 
 
 def approx_top_endpoints(
-    records: DataFrame, k: int = 10, buckets: int = 64, per_bucket: int | None = None, tracked: int = 10000
+    records: DataFrame,
+    k: int = 10,
+    buckets: int = 64,
+    per_bucket: int | None = None,
+    tracked: int = 10000,
+    fan_in: int = 64,
 ) -> DataFrame:
     """Heavy-hitter endpoints found with bounded frequent-items sketches, reported with exact counts.
 
     Pass one hashes endpoints into ``buckets`` disjoint groups and folds each
-    group into a frequent-items sketch (``approx_top_k``, at most ``tracked``
-    items per sketch), merged per group in parallel, never in one task.  An
+    group into frequent-items sketches (at most ``tracked`` items each).  The
+    sketches are merged as a tree: first per (group, task number modulo
+    ``fan_in``), then per group, so no step reads one sketch per task.  An
     endpoint frequent overall is frequent within its own group, so the
     groups' leaders (``per_bucket`` each, ``3 * k`` by default) hold every
     candidate for the overall top ``k``.  Pass two counts only those
@@ -235,10 +241,12 @@ def approx_top_endpoints(
     """
     per_bucket = per_bucket or 3 * k
     bucket = F.pmod(F.xxhash64("endpoint"), F.lit(buckets)).alias("bucket")
-    sketches = records.groupBy(bucket).agg(
-        F.expr(f"approx_top_k(endpoint, {int(per_bucket)}, {int(tracked)})").alias("top")
+    partial = records.groupBy(bucket, (F.spark_partition_id() % fan_in).alias("fan")).agg(
+        F.expr(f"approx_top_k_accumulate(endpoint, {int(tracked)})").alias("sketch")
     )
-    candidates = sketches.select(F.explode("top").alias("t")).select(F.col("t.item").alias("endpoint"))
+    merged = partial.groupBy("bucket").agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
+    leaders = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(per_bucket)})")).alias("t"))
+    candidates = leaders.select(F.col("t.item").alias("endpoint"))
     exact = count_by(records.join(F.broadcast(candidates), "endpoint", "left_semi"), "endpoint")
     return top_k(exact, "n", "endpoint", k)
 
