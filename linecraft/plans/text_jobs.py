@@ -17,7 +17,7 @@ from linecraft.sources import read_lines, read_table, write_lines
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_coarse_input(read_table(spark, folder, "book_lines"), ops.BOOK_LINE_KEY)
+    return spread_coarse_input(read_table(spark, folder, "book_lines"))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ PARSED_COLUMNS = ["file_name", "pos", "line", *ops.RECORD_COLUMNS, "is_valid"]
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_coarse_input(read_table(spark, folder, "access_log"), ops.LINE_KEY)
+    return spread_coarse_input(read_table(spark, folder, "access_log"))
 
 
 def _records(spark: SparkSession, folder: str, *columns: str, distinct_lines: bool = True) -> DataFrame:
