@@ -28,19 +28,19 @@ def number_rows(
     """Add ``name`` = 1..N following ``order`` (ascending), with no gaps or restarts.
 
     ``order`` must be a unique key of ``df`` (or of its distinct rows when
-    ``distinct_keys`` is set, which drops exact copies of rows in the same
-    range shuffle instead of a separate one).  The tagged rows are checkpointed to
+    ``distinct_keys`` is set, which drops exact copies of rows first).  The tagged rows are checkpointed to
     the session's reliable checkpoint folder, so both passes over them see the
     same partitioning even after a lost executor forces a recomputation.
     """
     order = list(order)
-    ranged = df.repartitionByRange(*order)
     if distinct_keys:
-        # repeated rows are whole copies; the range partitioning already
-        # clusters them, so this adds no shuffle
-        ranged = ranged.distinct()
+        # Copies are folded before the range shuffle: the distinct aggregates
+        # partially in every task, so a line delivered very many times cannot
+        # fill one range partition.
+        df = df.distinct()
     tagged = (
-        ranged.sortWithinPartitions(*order)
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
         .withColumn("_part", F.shiftright("_row_id", _POSITION_BITS))
