@@ -66,6 +66,11 @@ def raw_words(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(raw_tokens(F.col("line"))).alias("word"))
 
 
+def word_count_raw(lines: DataFrame) -> DataFrame:
+    """``word, n`` over raw space-separated tokens: case, punctuation and empty tokens kept."""
+    return count_by(raw_words(lines), "word")
+
+
 def word_counts(word_rows: DataFrame) -> DataFrame:
     """Occurrences per word."""
     return count_by(word_rows, "word")
@@ -76,6 +81,11 @@ def with_rendered(counts: DataFrame) -> DataFrame:
     return counts.withColumn("rendered", format_count(F.col("word"), F.col("n")))
 
 
+def format_counts(counts: DataFrame) -> DataFrame:
+    """One printable ``word:<TAB>n`` line per count, as a ``line`` column ready for a text sink."""
+    return counts.select(format_count(F.col("word"), F.col("n")).alias("line"))
+
+
 def top_words(word_rows: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` most frequent words, ties by word."""
     return top_k(word_counts(word_rows), "n", "word", k)

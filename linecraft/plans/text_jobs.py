@@ -55,7 +55,7 @@ def raw_word_count_report(spark: SparkSession, folder: str, output: str | None =
 
     With ``output`` the rendered lines are also written there as text.
     """
-    report = ops.with_rendered(ops.word_counts(ops.raw_words(_lines(spark, folder))))
+    report = ops.with_rendered(ops.word_count_raw(_lines(spark, folder)))
     if output is not None:
         write_lines(report, output, "rendered")
     return report

@@ -55,6 +55,14 @@ def test_normalize_strips_all_ascii_whitespace(spark):
     assert df.select(normalize_text(F.col("line"))).collect()[0][0] == "hello world"
 
 
+def test_raw_counts_and_rendering(spark):
+    df = spark.createDataFrame([(line,) for line, _, _ in LINES], "line string")
+    counts = {r["word"]: r["n"] for r in ops.word_count_raw(df).collect()}
+    assert counts[""] == 4 and counts["The"] == 1 and counts["the"] == 1 and counts["\tcat"] == 1
+    lines = sorted(r["line"] for r in ops.format_counts(ops.word_count_raw(df)).collect())
+    assert ":\t4" in lines and "The:\t1" in lines
+
+
 def test_numbering_and_index_of_small_book(spark):
     rows = [(7, i + 1, line) for i, (line, _, _) in enumerate(LINES[:5])]
     rows.append(rows[0])  # a repeated delivery of line 1
