@@ -144,7 +144,7 @@ def time_from_parts(parts: Column, matched: Column) -> Column:
         F.get(parts, 4).try_cast("int"),
         second,
     )
-    ok = matched & (month > 0) & (second < 60)
+    ok = matched & (month > 0) & (second < 60) & (F.get(parts, 0).try_cast("int") >= 1)
     return F.when(ok, stamp).otherwise(F.lit(None).cast("timestamp_ntz"))
 
 
