@@ -324,6 +324,24 @@ def daily_status_counts(records: DataFrame) -> DataFrame:
     return share_within(counts, "n", "day", "fraction").orderBy("day", "status_code")
 
 
+def daily_error_rate(records: DataFrame) -> DataFrame:
+    """Per day of the month: requests, 4xx and 5xx responses and the share of both together."""
+    status = F.col("status_code")
+    return (
+        with_day(records)
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if((status >= 400) & (status < 500)).alias("client_errors"),
+            F.count_if((status >= 500) & (status < 600)).alias("server_errors"),
+        )
+        .withColumn(
+            "error_rate", ((F.col("client_errors") + F.col("server_errors")) / F.col("requests")).cast("double")
+        )
+        .orderBy("day")
+    )
+
+
 def daily_size_stats(records: DataFrame) -> DataFrame:
     """Requests, bytes served and size statistics per day of the month."""
     return (

@@ -155,6 +155,11 @@ def daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_status_counts(_records(spark, folder, "time", "status_code"))
 
 
+def daily_error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, 4xx, 5xx and error share per day of the month, for spotting error spikes."""
+    return ops.daily_error_rate(_records(spark, folder, "time", "status_code"))
+
+
 def daily_size_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes served and size statistics per day."""
     return ops.daily_size_stats(_records(spark, folder, "time", "size"))

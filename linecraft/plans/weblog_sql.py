@@ -120,6 +120,13 @@ SELECT day, status_code, count(*) AS n,
        count(*) / sum(count(*)) OVER (PARTITION BY day) AS fraction
 FROM daily GROUP BY day, status_code ORDER BY day, status_code"""
 
+DAILY_ERROR_RATE_SQL = _DAILY + """
+SELECT day, count(*) AS requests,
+       count(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS server_errors,
+       (count(*) FILTER (WHERE status_code BETWEEN 400 AND 599)) / count(*) AS error_rate
+FROM daily GROUP BY day ORDER BY day"""
+
 DAILY_SIZE_STATS_SQL = _DAILY + """
 SELECT day, count(*) AS requests, sum(size)::DOUBLE AS total_size, min(size)::DOUBLE AS min_size,
        max(size)::DOUBLE AS max_size, avg(size)::DOUBLE AS avg_size

@@ -49,6 +49,8 @@ def test_daily_reports_merge_months_and_skip_null_times(small_log):
     assert [tuple(r) for r in ops.daily_requests_per_host(small_log).collect()] == [(1, 1), (2, 1)]
     assert [tuple(r) for r in ops.daily_not_found(small_log).collect()] == [(1, 2)]
     assert ops.not_found_records(small_log).count() == 3
+    rates = [(r["day"], r["requests"], r["client_errors"], r["server_errors"]) for r in ops.daily_error_rate(small_log).collect()]
+    assert rates == [(1, 3, 2, 0), (2, 1, 0, 0)]
 
 
 EXACT = [
@@ -71,6 +73,7 @@ EXACT = [
     ("daily_requests_per_host", weblog_sql.DAILY_REQUESTS_PER_HOST_SQL, True),
     ("daily_status_counts", weblog_sql.DAILY_STATUS_COUNTS_SQL, True),
     ("daily_size_stats", weblog_sql.DAILY_SIZE_STATS_SQL, True),
+    ("daily_error_rate", weblog_sql.DAILY_ERROR_RATE_SQL, True),
     ("daily_top_endpoints", weblog_sql.DAILY_TOP_ENDPOINTS_SQL, False),
     ("endpoint_status_counts", weblog_sql.ENDPOINT_STATUS_COUNTS_SQL, False),
     ("endpoint_not_found_rate", weblog_sql.ENDPOINT_NOT_FOUND_RATE_SQL, False),
