@@ -28,8 +28,9 @@ def jobs() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"] and len([p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]) == 2:
+            params = inspect.signature(fn).parameters
+            required = [p for p, v in params.items() if v.default is inspect.Parameter.empty]
+            if required in (["spark", "folder"], ["spark", "path"]):
                 found[name] = fn
     return found
 
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     available = jobs()
     parser = argparse.ArgumentParser(prog="linecraft", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(available))
-    parser.add_argument("input_folder", help="folder holding <table>.parquet files")
+    parser.add_argument("input_folder", help="folder holding <table>.parquet files (or text files for number_text_files)")
     parser.add_argument("--output", help="where exporting jobs write (must not exist)")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     args = parser.parse_args(argv)
