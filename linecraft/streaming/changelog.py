@@ -62,3 +62,50 @@ def current_values(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
         .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
     )
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str):
+    try:
+        stored = spark.read.parquet(snapshots)
+    except AnalysisException:
+        return None
+    upto = stored.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None
+    return stored.where(F.col("upto") == upto).drop("upto"), upto
+
+
+def current_view(
+    spark: SparkSession, changes: str, keys: Sequence[str], schema: str, snapshots: str | None = None
+) -> DataFrame:
+    """Current values per key from the latest snapshot (if any) plus the change sets written after it."""
+    batches = read_batches(spark, changes, schema)
+    if snapshots is not None:
+        latest = _latest_snapshot(spark, snapshots)
+        if latest is not None:
+            base, upto = latest
+            batches = base.withColumn("batch_id", F.lit(upto).cast("int")).unionByName(
+                batches.where(F.col("batch_id") > upto)
+            )
+    return current_values(batches, keys)
+
+
+def compact_changes(
+    spark: SparkSession, changes: str, keys: Sequence[str], schema: str, snapshots: str
+) -> int | None:
+    """Fold every change set written so far into a new snapshot ``<snapshots>/upto=<last batch>``.
+
+    Later views then read the snapshot and only the change sets after it,
+    instead of every micro-batch since the start.  Run it between triggers
+    (for example after an ``availableNow`` run), when no batch is being
+    written.  Returns the last batch folded in, or None when there is nothing.
+    """
+    upto = read_batches(spark, changes, schema).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    latest = _latest_snapshot(spark, snapshots)
+    if latest is not None and latest[1] >= upto:
+        return latest[1]
+    view = current_view(spark, changes, keys, schema, snapshots)
+    view.write.mode("errorifexists").parquet(f"{snapshots}/upto={upto}")
+    return upto

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linecraft.operators import text as ops
 from linecraft.session import fresh_work_dir
 from linecraft.sources import read_table_stream
-from linecraft.streaming.changelog import batch_writer, current_values, read_batches
+from linecraft.streaming.changelog import batch_writer, current_view
 from linecraft.streaming.runner import run_until_caught_up, start_batches
 
 
@@ -19,8 +19,11 @@ def start_word_counts(spark: SparkSession, source: str, changes: str, checkpoint
     return start_batches(counts, batch_writer(changes), checkpoint, "update")
 
 
-def word_counts_view(spark: SparkSession, changes: str) -> DataFrame:
-    return current_values(read_batches(spark, changes, "word string, n bigint"), ["word"])
+WORD_COUNT_CHANGES = (["word"], "word string, n bigint")
+
+
+def word_counts_view(spark: SparkSession, changes: str, snapshots: str | None = None) -> DataFrame:
+    return current_view(spark, changes, *WORD_COUNT_CHANGES, snapshots)
 
 
 def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:

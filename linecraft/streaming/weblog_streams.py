@@ -15,7 +15,7 @@ from linecraft.operators import weblog as ops
 from linecraft.operators.common import share_within
 from linecraft.session import fresh_work_dir
 from linecraft.sources import read_table_stream
-from linecraft.streaming.changelog import batch_writer, current_values, read_batches, split_batch_writer
+from linecraft.streaming.changelog import batch_writer, current_view, read_batches, split_batch_writer
 from linecraft.streaming.runner import run_until_caught_up, start_batches
 
 RECORD_TABLE_COLUMNS = ["file_name", "pos", *ops.RECORD_COLUMNS]
@@ -81,8 +81,14 @@ def start_daily_not_found(spark, source, changes, checkpoint, max_files_per_trig
     return _running(spark, source, changes, checkpoint, build, max_files_per_trigger)
 
 
-def daily_not_found_view(spark, changes):
-    return current_values(read_batches(spark, changes, "day int, n bigint"), ["day"]).orderBy("day")
+DAILY_NOT_FOUND_CHANGES = (["day"], "day int, n bigint")
+STATUS_COUNT_CHANGES = (["status_code"], "status_code int, n bigint")
+ENDPOINT_HIT_CHANGES = (["endpoint"], "endpoint string, n bigint")
+DAILY_HOST_CHANGES = (["day", "host"], "day int, host string, n bigint")
+
+
+def daily_not_found_view(spark, changes, snapshots=None):
+    return current_view(spark, changes, *DAILY_NOT_FOUND_CHANGES, snapshots).orderBy("day")
 
 
 def start_status_counts(spark, source, changes, checkpoint, max_files_per_trigger=None):
@@ -93,8 +99,8 @@ def start_status_counts(spark, source, changes, checkpoint, max_files_per_trigge
     return _running(spark, source, changes, checkpoint, build, max_files_per_trigger)
 
 
-def status_distribution_view(spark, changes):
-    counts = current_values(read_batches(spark, changes, "status_code int, n bigint"), ["status_code"])
+def status_distribution_view(spark, changes, snapshots=None):
+    counts = current_view(spark, changes, *STATUS_COUNT_CHANGES, snapshots)
     return share_within(counts, "n", None, "fraction").withColumn("percent", F.col("fraction") * 100.0)
 
 
@@ -106,8 +112,8 @@ def start_endpoint_hits(spark, source, changes, checkpoint, max_files_per_trigge
     return _running(spark, source, changes, checkpoint, build, max_files_per_trigger)
 
 
-def endpoint_hits_view(spark, changes):
-    return current_values(read_batches(spark, changes, "endpoint string, n bigint"), ["endpoint"])
+def endpoint_hits_view(spark, changes, snapshots=None):
+    return current_view(spark, changes, *ENDPOINT_HIT_CHANGES, snapshots)
 
 
 def start_daily_host_requests(spark, source, changes, checkpoint, max_files_per_trigger=None):
@@ -124,8 +130,8 @@ def start_daily_host_requests(spark, source, changes, checkpoint, max_files_per_
     return _running(spark, source, changes, checkpoint, build, max_files_per_trigger)
 
 
-def daily_unique_hosts_view(spark, changes):
-    per_host = current_values(read_batches(spark, changes, "day int, host string, n bigint"), ["day", "host"])
+def daily_unique_hosts_view(spark, changes, snapshots=None):
+    per_host = current_view(spark, changes, *DAILY_HOST_CHANGES, snapshots)
     return (
         per_host.groupBy("day")
         .agg(F.count(F.lit(1)).alias("unique_hosts"), F.sum("n").cast("bigint").alias("requests"))

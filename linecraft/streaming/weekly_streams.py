@@ -9,7 +9,7 @@ from linecraft.functions.weekly import SERIES_COLUMNS
 from linecraft.operators import weekly as ops
 from linecraft.session import fresh_work_dir
 from linecraft.sources import read_table_stream
-from linecraft.streaming.changelog import batch_writer, current_values, read_batches, split_batch_writer
+from linecraft.streaming.changelog import batch_writer, current_view, read_batches, split_batch_writer
 from linecraft.streaming.runner import run_until_caught_up, start_batches
 
 LINE_KEY = ["file_name", "pos"]
@@ -49,8 +49,11 @@ def start_monthly_average(spark: SparkSession, source: str, changes: str, checkp
     return start_batches(sums, batch_writer(changes), checkpoint, "update")
 
 
-def monthly_average_view(spark: SparkSession, changes: str) -> DataFrame:
-    sums = current_values(read_batches(spark, changes, "month int, total double, weeks bigint"), ["month"])
+MONTHLY_SUM_CHANGES = (["month"], "month int, total double, weeks bigint")
+
+
+def monthly_average_view(spark: SparkSession, changes: str, snapshots: str | None = None) -> DataFrame:
+    sums = current_view(spark, changes, *MONTHLY_SUM_CHANGES, snapshots)
     monthly = sums.select("month", (F.col("total") / F.col("weeks")).cast("double").alias("avg_value"))
     return ops.ranked_months(monthly)
 

@@ -108,3 +108,24 @@ def test_one_shot_runs_over_a_folder(spark, sf001, stream, batch):
         _same(got, batch(spark, sf001))
     else:
         assert got.count() == weblog_jobs.access_log_parse(spark, sf001).where("is_valid").count()
+
+
+def test_compacted_view_equals_full_view(spark, odd, workdir):
+    from linecraft.streaming.changelog import compact_changes
+
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    changes, ckpt, snaps = f"{workdir}/changes", f"{workdir}/checkpoint", f"{workdir}/snapshots"
+    keys, schema = weblog_streams.ENDPOINT_HIT_CHANGES
+    _land(landing, "access_log", odd, 4, 0, 2, redeliver=False)
+    run_until_caught_up(weblog_streams.start_endpoint_hits(spark, landing, changes, ckpt, max_files_per_trigger=1))
+    first = compact_changes(spark, changes, keys, schema, snaps)
+    assert first is not None
+    assert compact_changes(spark, changes, keys, schema, snaps) == first
+    _land(landing, "access_log", odd, 4, 2, 4, redeliver=True)
+    run_until_caught_up(weblog_streams.start_endpoint_hits(spark, landing, changes, ckpt, max_files_per_trigger=1))
+    want = weblog_jobs.endpoint_hits(spark, odd)
+    _same(weblog_streams.endpoint_hits_view(spark, changes, snaps), want)
+    assert compact_changes(spark, changes, keys, schema, snaps) > first
+    _same(weblog_streams.endpoint_hits_view(spark, changes, snaps), want)
+    _same(weblog_streams.endpoint_hits_view(spark, changes), want)
