@@ -376,11 +376,16 @@ def host_daily_requests(records: DataFrame) -> DataFrame:
     )
 
 
+def hour_start(time):
+    """Wall-clock time truncated to the hour, built from its fields so no time zone can shift it."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0))
+
+
 def hourly_requests(records: DataFrame) -> DataFrame:
     """Requests and 404s per wall-clock hour (the offset is ignored, as written in the log)."""
     return (
         records.where(F.col("time").isNotNull())
-        .groupBy(F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour_start"))
+        .groupBy(hour_start(F.col("time")).alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if(F.col("status_code") == 404).alias("not_found"),

@@ -105,3 +105,15 @@ def test_ingest_writes_typed_table_and_quarantine(spark, sf001, workdir):
     assert counts["valid"] + counts["rejected"] == parsed.count()
     with pytest.raises(Exception):
         weblog_jobs.ingest_access_log(spark, sf001, f"{workdir}/records", f"{workdir}/other")
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [("h", datetime.datetime(2024, 3, 10, 2, 30), 200), ("h", datetime.datetime(2024, 3, 10, 2, 59), 404)]
+        df = spark.createDataFrame(rows, "host string, time timestamp_ntz, status_code int")
+        got = [tuple(r) for r in ops.hourly_requests(df).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [(datetime.datetime(2024, 3, 10, 2, 0), 2, 1)]
