@@ -32,9 +32,10 @@ from linecraft.operators.numbering import number_rows
 
 BOOK_LINE_KEY = ["book_id", "line_no"]
 
-# Postings are sorted in blocks of this many line numbers before the blocks of
-# one word are concatenated, so no single task sorts a whole posting list.
-POSTING_BLOCK = 1 << 16
+# Postings are sorted in blocks of 2**POSTING_BLOCK_BITS consecutive line
+# numbers before the blocks of one word are concatenated, so no single task
+# sorts a whole posting list.
+POSTING_BLOCK_BITS = 16
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -231,12 +232,12 @@ def inverted_index_postings(numbered: DataFrame) -> DataFrame:
 def inverted_index(numbered: DataFrame) -> DataFrame:
     """Per word: ``n_lines`` and the ascending distinct line numbers it occurs on.
 
-    Postings are first sorted in blocks of ``POSTING_BLOCK`` consecutive line
-    numbers (many small parallel sorts); a word's row then only concatenates
-    its already sorted blocks in block order.
+    Postings are first sorted in blocks of ``2**POSTING_BLOCK_BITS``
+    consecutive line numbers (many small parallel sorts); a word's row then
+    only concatenates its already sorted blocks in block order.
     """
     postings = inverted_index_postings(numbered)
-    blocks = postings.groupBy("word", F.floor(F.col("line_no") / POSTING_BLOCK).alias("block")).agg(
+    blocks = postings.groupBy("word", F.shiftright("line_no", POSTING_BLOCK_BITS).alias("block")).agg(
         F.sort_array(F.collect_list("line_no")).alias("ids")
     )
     index = blocks.groupBy("word").agg(
