@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.weblog import (
@@ -394,6 +394,61 @@ def hourly_requests(records: DataFrame) -> DataFrame:
     )
 
 
+def wall_seconds(time):
+    """Seconds since 1970-01-01 00:00 of a wall-clock time, computed from its fields (no time zone)."""
+    days = F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
+def host_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per host, requests grouped into sessions that end after ``gap_seconds`` of silence.
+
+    A host's first request opens a session, and so does every request that
+    comes more than ``gap_seconds`` after the host's previous one.  Rows:
+    ``host, session_no`` (1, 2, ... in time order), ``session_start``,
+    ``session_end`` and ``requests``.  Times are the wall clock as written.
+
+    The work is split by (host, calendar day), so a host that sends a large
+    share of all requests is spread over many tasks: requests are first
+    folded per (host, second); each day is ordered on its own; the last time
+    of the previous active day and the session numbers opened before a day
+    come from two small per-(host, day) tables, ordered per host.
+    """
+    timed = (
+        records.where(F.col("time").isNotNull())
+        .select("host", "time", wall_seconds(F.col("time")).alias("secs"))
+        .groupBy("host", "time", "secs")
+        .agg(F.count(F.lit(1)).alias("hits"))
+        .withColumn("day", F.floor(F.col("secs") / 86400))
+    )
+    by_day = Window.partitionBy("host", "day").orderBy("secs")
+    per_day = timed.groupBy("host", "day").agg(F.max("secs").alias("last_secs"))
+    per_host = Window.partitionBy("host").orderBy("day")
+    carried = per_day.select("host", "day", F.lag("last_secs").over(per_host).alias("carry_secs"))
+    flagged = timed.join(carried, ["host", "day"]).withColumn(
+        "prev_secs", F.coalesce(F.lag("secs").over(by_day), F.col("carry_secs"))
+    ).withColumn(
+        "opens", (F.col("prev_secs").isNull() | (F.col("secs") - F.col("prev_secs") > gap_seconds)).cast("int")
+    )
+    opened = flagged.groupBy("host", "day").agg(F.sum("opens").alias("day_opens"))
+    offsets = opened.select(
+        "host",
+        "day",
+        F.coalesce(
+            F.sum("day_opens").over(per_host.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("opened_before"),
+    )
+    numbered = flagged.join(offsets, ["host", "day"]).withColumn(
+        "session_no",
+        (F.col("opened_before") + F.sum("opens").over(by_day.rowsBetween(Window.unboundedPreceding, 0))).cast("bigint"),
+    )
+    return numbered.groupBy("host", "session_no").agg(
+        F.min("time").alias("session_start"),
+        F.max("time").alias("session_end"),
+        F.sum("hits").cast("bigint").alias("requests"),
+    )
+
+
 def log_file_quality(lines: DataFrame) -> DataFrame:
     """Per log file: rows delivered, distinct lines, valid, rejected and valid-with-NULL-time lines.
 

@@ -160,6 +160,11 @@ def daily_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_error_rate(_records(spark, folder, "time", "status_code"))
 
 
+def host_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host, visits separated by more than 30 minutes without a request."""
+    return ops.host_sessions(_records(spark, folder, "host", "time"))
+
+
 def daily_size_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes served and size statistics per day."""
     return ops.daily_size_stats(_records(spark, folder, "time", "size"))

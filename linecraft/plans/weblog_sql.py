@@ -176,3 +176,18 @@ FROM valid"""
 
 DAILY_HOSTS_AND_REQUESTS_SQL = _DAILY + """
 SELECT day, count(DISTINCT host) AS unique_hosts, count(*) AS requests FROM daily GROUP BY day ORDER BY day"""
+
+HOST_SESSIONS_SQL = _VALID + """
+, marked AS (
+  SELECT host, time,
+         CASE WHEN lag(time) OVER (PARTITION BY host ORDER BY time) IS NULL
+                OR epoch(time) - epoch(lag(time) OVER (PARTITION BY host ORDER BY time)) > 1800
+              THEN 1 ELSE 0 END AS opens
+  FROM valid WHERE time IS NOT NULL),
+numbered AS (
+  SELECT host, time, sum(opens) OVER (PARTITION BY host ORDER BY time, opens DESC
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM marked)
+SELECT host, CAST(session_no AS BIGINT) AS session_no, min(time) AS session_start, max(time) AS session_end,
+       count(*) AS requests
+FROM numbered GROUP BY host, session_no"""

@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from linecraft.operators import weblog as ops
 from linecraft.plans import weblog_jobs, weblog_sql
@@ -74,6 +75,7 @@ EXACT = [
     ("daily_status_counts", weblog_sql.DAILY_STATUS_COUNTS_SQL, True),
     ("daily_size_stats", weblog_sql.DAILY_SIZE_STATS_SQL, True),
     ("daily_error_rate", weblog_sql.DAILY_ERROR_RATE_SQL, True),
+    ("host_sessions", weblog_sql.HOST_SESSIONS_SQL, False),
     ("daily_top_endpoints", weblog_sql.DAILY_TOP_ENDPOINTS_SQL, False),
     ("endpoint_status_counts", weblog_sql.ENDPOINT_STATUS_COUNTS_SQL, False),
     ("endpoint_not_found_rate", weblog_sql.ENDPOINT_NOT_FOUND_RATE_SQL, False),
@@ -117,3 +119,37 @@ def test_hours_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [(datetime.datetime(2024, 3, 10, 2, 0), 2, 1)]
+
+
+def _python_sessions(rows, gap):
+    out = {}
+    for host in sorted({h for h, _ in rows}):
+        times = sorted(t for h, t in rows if h == host)
+        sessions = []
+        for t in times:
+            if not sessions or (t - sessions[-1][1]).total_seconds() > gap:
+                sessions.append([t, t, 0])
+            sessions[-1][1] = t
+            sessions[-1][2] += 1
+        for i, (a, b, n) in enumerate(sessions):
+            out[(host, i + 1)] = (a, b, n)
+    return out
+
+
+def test_sessions_cross_midnight_and_split_busy_hosts(spark):
+    import random
+
+    rng = random.Random(3)
+    start = datetime.datetime(2024, 6, 30, 22, 0)
+    rows = []
+    # a busy host with requests every few minutes across midnight, then a long pause
+    t = start
+    for _ in range(400):
+        t += datetime.timedelta(seconds=rng.choice([0, 30, 300, 1799, 1800, 1801, 4000]))
+        rows.append(("busy", t))
+    for host in ["a", "b", "c"]:
+        for _ in range(30):
+            rows.append((host, start + datetime.timedelta(seconds=rng.randrange(0, 3 * 86400))))
+    df = spark.createDataFrame(rows, "host string, time timestamp_ntz").withColumn("status_code", F.lit(200))
+    got = {(r["host"], r["session_no"]): (r["session_start"], r["session_end"], r["requests"]) for r in ops.host_sessions(df).collect()}
+    assert got == _python_sessions(rows, 1800)
