@@ -56,3 +56,28 @@ def test_grammar_searched_once_per_line(spark, sf001):
     plan = _plan(weblog_jobs.not_found_daily_report(spark, sf001))
     assert plan.count("regexp_replace(concat(line") == 1
     assert "RLIKE(line" not in plan
+
+
+def test_split_inputs_are_parsed_where_read(spark, workdir):
+    from linecraft.operators.common import spread_coarse_input
+
+    many = spark.range(0, 100000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread_coarse_input(many) is many
+    one = spark.range(0, 1000, numPartitions=1)
+    assert spread_coarse_input(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_copies_fold_with_a_hash_aggregate(spark, sf001):
+    plan = _plan(weblog_jobs.top_endpoints(spark, sf001))
+    assert "SortAggregate" not in plan
+    plan = _plan(text_jobs.word_counts(spark, sf001))
+    assert "SortAggregate" not in plan
+
+
+def test_sessions_order_requests_per_host_and_day(spark, sf001):
+    import re
+
+    plan = _plan(weblog_jobs.host_sessions(spark, sf001))
+    specs = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
+    request_windows = [p for p, order in specs if "secs" in order]
+    assert request_windows and all("host" in p and "day" in p for p in request_windows)
