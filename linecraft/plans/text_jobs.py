@@ -46,7 +46,8 @@ def top_words_report(spark: SparkSession, folder: str, output: str | None = None
     """
     report = ops.with_rendered(ops.top_words(ops.words(_lines(spark, folder)), 15))
     if output is not None:
-        write_lines(report.coalesce(1).orderBy(F.col("n").desc(), "word"), output, "rendered")
+        # at most k rows: one sorted file keeps the rank order on disk
+        write_lines(report.orderBy(F.col("n").desc(), "word").coalesce(1), output, "rendered")
     return report
 
 
