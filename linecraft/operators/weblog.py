@@ -44,7 +44,7 @@ RECORD_COLUMNS = [
 LINE_KEY = ["file_name", "pos"]
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_access_log(lines: DataFrame, line_col: str = "line", parse_time: bool = True) -> DataFrame:
     """Parse log lines into typed records plus an ``is_valid`` flag.
 
     Every input column is kept.  A line is valid when it contains the log
@@ -52,6 +52,10 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     or a finite number.  An unreadable time leaves a valid record with a NULL
     ``time``.  Invalid lines get NULL in every parsed column.
 
+    With ``parse_time=False`` the ``time`` column is left out and its pattern
+    never searched, for callers that do not need it (a generator's output is
+    never pruned, so this has to be decided up front).
+
     The grammar is searched once per line for all nine fields, and the time
     pattern once per time text.  Both searches run in ``inline`` generators:
     a filter on the typed columns (such as ``is_valid``) cannot be pushed
@@ -68,13 +72,16 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
         _matched=log_line_matched(F.col("_line")),
         _fields=log_fields_of(F.col("_line")),
     )
-    time_text = F.get(F.col("_fields"), LOG_FIELDS.index("time_text"))
-    timed = once(split, _time=searched_log_time(time_text))
-    timed = timed.select(
-        "*",
-        (F.col("_matched") & log_time_matched(F.col("_time"))).alias("_time_matched"),
-        F.split(F.col("_time"), "-", -1).alias("_time_parts"),
-    )
+    if parse_time:
+        time_text = F.get(F.col("_fields"), LOG_FIELDS.index("time_text"))
+        timed = once(split, _time=searched_log_time(time_text))
+        timed = timed.select(
+            "*",
+            (F.col("_matched") & log_time_matched(F.col("_time"))).alias("_time_matched"),
+            F.split(F.col("_time"), "-", -1).alias("_time_parts"),
+        )
+    else:
+        timed = split
 
     def field(name: str):
         return F.get(F.col("_fields"), LOG_FIELDS.index(name))
@@ -90,7 +97,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "host": keep(field("host")),
         "remote_identity": keep(field("remote_identity")),
         "local_identity": keep(field("local_identity")),
-        "time": keep(time_from_parts(F.col("_time_parts"), F.col("_time_matched"))),
+        "time": keep(time_from_parts(F.col("_time_parts"), F.col("_time_matched"))) if parse_time else None,
         "method": keep(field("method")),
         "endpoint": keep(field("endpoint")),
         "protocol": keep(field("protocol")),
@@ -99,7 +106,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     }
     return timed.select(
         *[F.col(c) for c in lines.columns],
-        *[c.alias(name) for name, c in parsed.items()],
+        *[c.alias(name) for name, c in parsed.items() if c is not None],
         is_valid.alias("is_valid"),
     )
 
@@ -120,7 +127,7 @@ def valid_records(lines: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, dis
     (distinct hosts, distinct endpoints) pass ``distinct_lines=False`` and
     skip that shuffle altogether.
     """
-    records = valid_log_records(parse_access_log(lines)).select(*LINE_KEY, *columns)
+    records = valid_log_records(parse_access_log(lines, parse_time="time" in columns)).select(*LINE_KEY, *columns)
     return drop_copies(records, LINE_KEY) if distinct_lines else records
 
 

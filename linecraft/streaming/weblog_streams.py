@@ -38,7 +38,8 @@ def parsed_stream(lines: DataFrame) -> DataFrame:
 def valid_stream(lines: DataFrame, *columns: str) -> DataFrame:
     """Valid records of a line stream, projected to ``columns``, one per file and position."""
     spread = lines.repartition(*ops.LINE_KEY)
-    records = ops.valid_log_records(ops.parse_access_log(spread)).select(*ops.LINE_KEY, *columns)
+    parsed = ops.parse_access_log(spread, parse_time="time" in columns)
+    records = ops.valid_log_records(parsed).select(*ops.LINE_KEY, *columns)
     return records.dropDuplicates(ops.LINE_KEY)
 
 
