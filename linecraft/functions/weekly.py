@@ -21,12 +21,33 @@ def weekly_group(line: Column, i: int) -> Column:
     return F.regexp_extract(line, WEEKLY_LINE_PATTERN, i)
 
 
+_FIELDS_PATTERN = WEEKLY_LINE_PATTERN + r"(?s:.*)"
+_FIELDS_REPLACEMENT = ",".join(f"${i}" for i in range(1, 10))
+
+
+def searched_weekly_line(line: Column) -> Column:
+    """One search of the weekly grammar: ``yyyy,MM,dd,c1,...,c6`` when the line matches.
+
+    A "\n" is appended first.  The captured fields are digits only, so a
+    match never ends in it (it ends in a digit or a comma), while a line that
+    does not match comes back unchanged and still ends in the "\n".
+    """
+    return F.regexp_replace(F.concat(line, F.lit("\n")), _FIELDS_PATTERN, _FIELDS_REPLACEMENT)
+
+
+def weekly_line_matched(searched: Column) -> Column:
+    return ~searched.endswith("\n")
+
+
+def date_from_parts(year: Column, month: Column, day: Column) -> Column:
+    """Calendar date from its digit strings; NULL for an impossible date or year 0."""
+    y, m, d = year.try_cast("int"), month.try_cast("int"), day.try_cast("int")
+    return F.when(y >= 1, F.try_to_date(F.format_string("%04d-%02d-%02d", y, m, d), "yyyy-MM-dd"))
+
+
 def weekly_date(line: Column) -> Column:
     """Calendar date at the start of a weekly line; NULL for an impossible date."""
-    year = weekly_group(line, 1).try_cast("int")
-    month = weekly_group(line, 2).try_cast("int")
-    day = weekly_group(line, 3).try_cast("int")
-    return F.when(year >= 1, F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd"))
+    return date_from_parts(weekly_group(line, 1), weekly_group(line, 2), weekly_group(line, 3))
 
 
 def month_name(month: Column) -> Column:

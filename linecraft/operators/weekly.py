@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linecraft.functions.weekly import WEEKLY_LINE_PATTERN, SERIES_COLUMNS, month_name, weekly_date, weekly_group
+from linecraft.functions.weekly import (
+    SERIES_COLUMNS,
+    date_from_parts,
+    month_name,
+    searched_weekly_line,
+    weekly_line_matched,
+)
 from linecraft.operators.common import approx_quantiles
 
 WEEKLY_KEY = ["file_name", "week_start"]
@@ -22,18 +28,24 @@ def parse_weekly_series(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Input columns are kept.  Headers, comments, blank lines, impossible
     dates, signs or decimal points inside the first five counts and counts
-    beyond 64 bits are invalid and get NULL in every parsed column.
+    beyond 64 bits are invalid and get NULL in every parsed column.  The
+    grammar is searched once per line, inside an ``inline`` generator so that
+    a pushed-down filter on ``is_valid`` does not search again.
     """
-    line = F.col(line_col)
-    week_start = weekly_date(line)
-    texts = [weekly_group(line, 4 + i) for i in range(len(SERIES_COLUMNS))]
+    searched = lines.select(
+        "*", F.inline(F.array(F.struct(searched_weekly_line(F.col(line_col)).alias("_weekly"))))
+    )
+    parts = F.split(F.col("_weekly"), ",", -1)
+    week_start = date_from_parts(F.get(parts, 0), F.get(parts, 1), F.get(parts, 2))
+    texts = [F.get(parts, 3 + i) for i in range(len(SERIES_COLUMNS))]
     values = [F.when(t != "", t.try_cast("bigint")) for t in texts]
     overflow = F.lit(False)
     for t, v in zip(texts, values):
         overflow = overflow | ((t != "") & v.isNull())
-    is_valid = F.coalesce(line.rlike(WEEKLY_LINE_PATTERN) & week_start.isNotNull() & ~overflow, F.lit(False))
-    return lines.select(
-        "*",
+    matched = weekly_line_matched(F.col("_weekly"))
+    is_valid = F.coalesce(matched & week_start.isNotNull() & ~overflow, F.lit(False))
+    return searched.select(
+        *[F.col(c) for c in lines.columns],
         F.when(is_valid, week_start).alias("week_start"),
         *[F.when(is_valid, v).alias(name) for name, v in zip(SERIES_COLUMNS, values)],
         is_valid.alias("is_valid"),
