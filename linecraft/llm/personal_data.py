@@ -149,5 +149,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(table_path(folder, "documents"))
     found = find_personal_data(documents, keep=["doc_id"])
     base = F.filter("spans", lambda s: s["fixed"])
-    counts = [F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

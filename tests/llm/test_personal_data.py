@@ -1,9 +1,10 @@
 """All names, addresses and numbers here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
-from linecraft.llm.personal_data import find_personal_data, find_spans, fixed_spans, luhn, mod97
+from linecraft.llm.personal_data import find_personal_data, find_spans, fixed_spans, luhn, mod97, personal_data
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -44,3 +45,13 @@ def test_odd_rows(spark):
     found = {(r.doc_id, len(r.spans)) for r in find_personal_data(docs).collect()}
     assert found == {(1, 0), (2, 0), (3, 1)}
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_digest(spark, workdir):
+    rows = [(1, "é a@b.cc 1.2.3.4 and 5.6.7.8"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    one, two = personal_data(spark, workdir).orderBy("doc_id").collect()
+    assert (one.n_email, one.n_ip, one.n_card, one.n_phone) == (1, 2, 0, 0)
+    assert one.spans == "email:2:8,ip:9:16,ip:21:28"
+    assert one.base_sha256 == hashlib.sha256(one.spans.encode()).hexdigest()
+    assert (two.n_email, two.spans, two.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
