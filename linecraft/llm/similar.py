@@ -26,6 +26,10 @@ from linecraft.sources.tables import table_path
 FREQUENT = 200_000
 #: Seen so often by tasks that met it repeatedly, a shingle is frequent.
 LEAST_FREQUENT = 50
+#: Places in the filter for documents that are in a candidate pair.
+FILTER_SLOTS = 1 << 22
+#: Bits in a set's sketch: which of so many classes hold an odd number of its shingles.
+SKETCH_BITS = 2048
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +57,23 @@ def _lists(values: np.ndarray, owners: np.ndarray, n: int, kind: pa.DataType) ->
     return pa.ListArray.from_arrays(offsets, pa.array(values, type=kind))
 
 
+def set_prints(found: np.ndarray, owners: np.ndarray, texts: int) -> dict[str, object]:
+    """The size of each text's set, 128 bits that tell it from other sets, and the parities of classes of its shingles."""
+    n = np.bincount(owners, minlength=texts)
+    some = np.flatnonzero(n)
+    first = (np.cumsum(n) - n)[some]
+    prints = np.zeros((3, texts), dtype=np.uint64)
+    if len(some):
+        prints[0, some] = np.add.reduceat(mix(found), first)
+        prints[1, some] = np.add.reduceat(mix(found + np.uint64(7)), first)
+        prints[2, some] = np.bitwise_xor.reduceat(np.uint64(1) << (found >> np.uint64(58)), first)
+    prints = prints.view(np.int64)
+    odd = np.bincount(owners * SKETCH_BITS + (found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=texts * SKETCH_BITS) & 1
+    sketch = np.packbits(odd.astype(bool)).view(np.int64)
+    holders = np.repeat(np.arange(texts), SKETCH_BITS // 64)
+    return {"n_shingles": n, "print_a": prints[0], "print_b": prints[1], "parity": prints[2], "sketch": _lists(sketch, holders, texts, pa.int64())}
+
+
 def frequent_shingles(documents: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles in hash order, with their ranks (1: least frequent).
 
@@ -107,7 +128,7 @@ def _pairs(row: np.ndarray, classes: int) -> np.ndarray:
 
 
 def index_keys(texts: pa.Array, width: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> dict[str, object]:
-    """For each text: set size, a fingerprint and parity bits of the set, its index keys, and the most each key's sharers overlap."""
+    """The index keys of each text's set, and how much it can at most share with a set that has the key too."""
     found, owners = shingles(texts, width)
     n = np.bincount(owners, minlength=len(texts))
     rank = np.zeros(len(found), dtype=np.int64)
@@ -133,37 +154,43 @@ def index_keys(texts: pa.Array, width: int, percent: int, frequent: tuple[np.nda
             of.append(np.full(len(made), k))
     of = np.concatenate(of)
     order = np.argsort(of, kind="stable")
-    some = np.flatnonzero(n)
-    prints = np.zeros((3, len(texts)), dtype=np.uint64)
-    if len(some):
-        prints[0, some] = np.add.reduceat(mix(found), first[some])
-        prints[1, some] = np.add.reduceat(mix(found + np.uint64(7)), first[some])
-        prints[2, some] = np.bitwise_xor.reduceat(np.uint64(1) << (found >> np.uint64(58)), first[some])
-    prints = prints.view(np.int64)
     return {
-        "n_shingles": n,
-        "print_a": prints[0],
-        "print_b": prints[1],
-        "parity": prints[2],
         "keys": _lists(np.concatenate(keys)[order].view(np.int64), of[order], len(texts), pa.int64()),
         "room": _lists(np.concatenate(room)[order], of[order], len(texts), pa.int32()),
     }
 
 
+def _least_shared(sizes: Column, percent: int) -> Column:
+    """Shingles that two similar sets share at least, from the sum of their sizes: |a & b| >= p / (1 + p) (|a| + |b|)."""
+    return F.ceil(sizes * percent / (100 + percent) - 1e-9)
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether the sizes, shared parts and parity bits of two sets allow them to be similar."""
     sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
-    # |a & b| >= p |a | b| means |a & b| >= p / (1 + p) (|a| + |b|).
-    least = F.ceil(sizes * percent / (100 + percent) - 1e-9)
+    least = _least_shared(sizes, percent)
     differ = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
     return (F.least(f"{a}.room", f"{b}.room") >= least) & (differ <= sizes - 2 * least)
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, key: str, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches differ in no more classes than similar sets can."""
+    known = sets.select(key, "n_shingles", "sketch")
+    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    sizes = F.col("n_a") + F.col("n_b")
+    both = pairs.join(known.toDF("a", "n_a", "sketch_a"), "a").join(known.toDF("b", "n_b", "sketch_b"), "b")
+    return both.where(differ <= sizes - 2 * _least_shared(sizes, percent)).select("a", "b").distinct().checkpoint()
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
+    # Most documents are in no pair.  A filter of bounded size spares shuffling them; the joins below are exact.
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_SLOTS)).alias("_slot")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot("id")).distinct()
+    near = documents.select(key, text, slot(key)).join(F.broadcast(involved), "_slot", "left_semi")
     hashed = add_text_columns(
-        documents.select(key, text).join(involved, key, "left_semi"),
+        near,
         text,
         lambda texts: {"s": _lists((x := shingles(texts, width))[0].view(np.int64), x[1], len(texts), pa.int64())},
         "s array<bigint>",
@@ -184,35 +211,39 @@ def group_similar(documents: DataFrame, text: str = "text", key: str = "doc_id",
     linked with nothing.  ``key`` identifies a document; repeated rows of one are each
     returned, and rows with a null key are components of their own (null).
     """
-    frequent = frequent_shingles(documents, text, width)
-    schema = "n_shingles bigint, print_a bigint, print_b bigint, parity bigint, keys array<bigint>, room array<int>"
-    sets = add_text_columns(documents, text, lambda texts: index_keys(texts, width, percent, frequent), schema, keep=[key]).checkpoint()
-
-    # Equal sets are one from here on, under their smallest key.
     prints = ["print_a", "print_b", "n_shingles"]
+    schema = "n_shingles bigint, print_a bigint, print_b bigint, parity bigint, sketch array<bigint>"
+    sets = add_text_columns(documents, text, lambda texts: set_prints(*shingles(texts, width), len(texts)), schema, keep=[key]).checkpoint()
+    # Equal sets are one from here on, under their smallest key.
     filled = sets.where((F.col("n_shingles") > 0) & F.col(key).isNotNull())
-    same = filled.groupBy(*prints).agg(F.min(key).alias("_first"))
-    entries = (
-        filled.join(same.select(F.col("_first").alias(key)), key, "left_semi")
-        .dropDuplicates([key])
-        .select(F.col(key).alias("doc"), F.col("n_shingles").cast("int").alias("n"), "parity", F.inline(F.arrays_zip("keys", "room")))
+    same = filled.groupBy(*prints).agg(F.min(key).alias("_first"), F.first("parity").alias("_parity"))
+    kinds = same.select(F.col("_first").alias("doc"), F.col("n_shingles").cast("int").alias("n"), F.col("_parity").alias("parity"))
+
+    frequent = frequent_shingles(documents, text, width)
+    indexed = add_text_columns(
+        documents.where(F.col(key).isNotNull()),
+        text,
+        lambda texts: index_keys(texts, width, percent, frequent),
+        "keys array<bigint>, room array<int>",
+        keep=[key],
     )
+    entries = indexed.join(kinds.select(F.col("doc").alias(key)), key, "left_semi").select(F.col(key).alias("doc"), F.inline(F.arrays_zip("keys", "room")))
+    # Most keys belong to one set only; they go first.
+    common = entries.groupBy("keys").agg((F.min("doc") != F.max("doc")).alias("shared")).where("shared").select("keys")
+    shared = entries.join(common, "keys", "left_semi").distinct().join(kinds, "doc").checkpoint()
+    member = F.struct("n", "parity", "room")
     # The member with the most to share stands for its entry in the index.
-    heads = entries.groupBy("keys").agg(
-        F.count(F.lit(1)).alias("members"), F.min(F.struct((-F.col("room")).alias("less"), F.col("doc"), "n", "parity", "room")).alias("head")
-    )
-    shared = entries.join(heads.where("members > 1").select("keys", "head.*").toDF("keys", "less", "head", "hn", "hp", "hr"), "keys").checkpoint()
-    member = F.struct("n", "parity", "room").alias("x")
-    head = F.struct(F.col("hn").alias("n"), F.col("hp").alias("parity"), F.col("hr").alias("room")).alias("y")
-    to_head = shared.where("doc != head").select(F.col("doc").alias("a"), F.col("head").alias("b"), member, head)
-    links = _verified(to_head.where(_may_link("x", "y", percent)).select("a", "b").distinct().checkpoint(), documents, key, text, width, percent).checkpoint()
+    heads = shared.groupBy("keys").agg(F.min(F.struct((-F.col("room")).alias("less"), F.col("doc"), member.alias("y"))).alias("head"))
+    led = shared.select("keys", "doc", member.alias("x")).join(heads.select("keys", F.col("head.doc").alias("head"), "head.y"), "keys").checkpoint()
+    to_head = led.where(F.col("doc") != F.col("head")).where(_may_link("x", "y", percent)).select(F.col("doc").alias("a"), F.col("head").alias("b"))
+    links = _verified(_alike(to_head.distinct(), sets, key, percent), documents, key, text, width, percent).checkpoint()
     groups = connected_components(links, "a", "b").checkpoint()
 
     # Members that are still apart from their entry's head are compared with all other groups in the entry.
     named = (
-        shared.join(groups.toDF("doc", "_own"), "doc", "left")
+        led.join(groups.toDF("doc", "_own"), "doc", "left")
         .join(groups.toDF("head", "_heads"), "head", "left")
-        .select("keys", "doc", member, "head", F.coalesce("_own", "doc").alias("own"), F.coalesce("_heads", "head").alias("main"))
+        .select("keys", "doc", "x", "head", F.coalesce("_own", "doc").alias("own"), F.coalesce("_heads", "head").alias("main"))
     )
     apart = named.where("own != main").select("keys", F.col("doc").alias("a"), F.col("own").alias("own_a"), "x")
     others = named.where("doc != head").select("keys", F.col("doc").alias("b"), F.col("own").alias("own_b"), "main", F.col("x").alias("y"))
@@ -221,9 +252,8 @@ def group_similar(documents: DataFrame, text: str = "text", key: str = "doc_id",
         .where((F.col("own_a") != F.col("own_b")) & ((F.col("own_b") == F.col("main")) | (F.col("a") < F.col("b"))) & _may_link("x", "y", percent))
         .select("a", "b")
         .distinct()
-        .checkpoint()
     )
-    more = _verified(further, documents, key, text, width, percent)
+    more = _verified(_alike(further, sets, key, percent), documents, key, text, width, percent)
     final = connected_components(links.union(more), "a", "b")
     return (
         sets.select(key, *prints)
