@@ -50,3 +50,20 @@ def add_text_columns(
             yield pa.RecordBatch.from_arrays(arrays, names=[*kept, *types])
 
     return inputs.mapInArrow(run, out)
+
+
+def text_rows(df: DataFrame, column: str, compute: Callable[[pa.Array], dict[str, object]], schema: str) -> DataFrame:
+    """A table of what ``compute`` finds in each few megabytes of text, such as partial counts.
+
+    ``compute`` returns columns of any equal length, as named in ``schema``.
+    """
+    fields = StructType.fromDDL(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_type
+
+        for piece in pieces(batches, column):
+            made = compute(piece.column(column))
+            yield pa.RecordBatch.from_arrays([pa.array(made[f.name], type=to_arrow_type(f.dataType)) for f in fields], names=fields.names)
+
+    return df.select(column).mapInArrow(run, fields)
