@@ -25,7 +25,7 @@ from linecraft.sources.tables import table_path
 #: At most so many shingles are told apart by how frequent they are; all others count as rare.
 FREQUENT = 200_000
 #: Seen so often by tasks that met it repeatedly, a shingle is frequent.
-LEAST_FREQUENT = 50
+LEAST_FREQUENT = 10
 #: Places in the filter for documents that are in a candidate pair.
 FILTER_SLOTS = 1 << 22
 #: Bits in a set's sketch: which of so many classes hold an odd number of its shingles.
