@@ -1,11 +1,11 @@
 """Command line: run one job over a folder of landed tables.
 
-    python -m linecraft JOB INPUT_FOLDER [--output PATH] [--rows N]
+    python -m linecraft JOB INPUT_FOLDER [--output PATH]
 
 Reports with printable lines (``top_words_report``, ``raw_word_count_report``)
-print those lines; other jobs print their rows.  With ``--output`` the jobs
+print those lines; other jobs print their rows with tabs between the values.  With ``--output`` the jobs
 that export (text reports, numbered lines, the inverted index, the weekly
-merge) also write there, and the others write their result as Parquet.
+merge) also write there, and the others write their result as Parquet; nothing is printed then.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import inspect
 import sys
 
 from linecraft.plans import text_jobs, weblog_jobs, weekly_jobs
-from linecraft.session import local_session
+from linecraft.session import job_session
 from linecraft.streaming import text_streams, weblog_streams, weekly_streams
 
 _MODULES = [weblog_jobs, text_jobs, weekly_jobs, weblog_streams, text_streams, weekly_streams]
@@ -41,10 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("input_folder", help="folder holding <table>.parquet files (or text files for number_text_files)")
     parser.add_argument("--output", help="where exporting jobs write (must not exist)")
-    parser.add_argument("--rows", type=int, default=50, help="rows to print")
     args = parser.parse_args(argv)
 
-    spark = local_session(f"linecraft-{args.job}")
+    spark = job_session(f"linecraft-{args.job}")
     fn = available[args.job]
     takes_output = "output" in inspect.signature(fn).parameters or "table" in inspect.signature(fn).parameters
     if args.output and takes_output:
@@ -54,11 +53,11 @@ def main(argv: list[str] | None = None) -> int:
         result = fn(spark, args.input_folder)
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
-    if "rendered" in result.columns:
-        for row in result.select("rendered").limit(args.rows).collect():
-            print(row[0])
-    else:
-        result.show(args.rows, truncate=False)
+    if not args.output:
+        # One partition at a time, so that a long result does not fill the memory.
+        shown = result.select("rendered") if "rendered" in result.columns else result
+        for row in shown.toLocalIterator():
+            print(*row, sep="\t")
     spark.stop()
     return 0
 

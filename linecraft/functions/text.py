@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Characters a cleaned line keeps: ASCII letters, ASCII digits and the six
 # ASCII whitespace characters (space, tab, LF, CR, VT, FF).
 _NOT_KEPT = r"[^A-Za-z0-9 \t\n\r\x0B\f]"
-_EDGE_WHITESPACE = r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$"
+_WHITESPACE = " \t\n\r\x0b\f"
 
 
 def normalize_text(text: Column) -> Column:
@@ -17,12 +17,12 @@ def normalize_text(text: Column) -> Column:
     Nothing replaces a deleted character (``well-known`` -> ``wellknown``,
     ``Café`` -> ``caf``, ``a_b`` -> ``ab``); inner whitespace is kept as is.
     """
-    return F.regexp_replace(F.lower(F.regexp_replace(text, _NOT_KEPT, "")), _EDGE_WHITESPACE, "")
+    return F.trim(F.lower(F.regexp_replace(text, _NOT_KEPT, "")), F.lit(_WHITESPACE))
 
 
 def strip_whitespace(text: Column) -> Column:
     """Remove ASCII whitespace (space, tab, LF, CR, VT, FF) from both ends."""
-    return F.regexp_replace(text, _EDGE_WHITESPACE, "")
+    return F.trim(text, F.lit(_WHITESPACE))
 
 
 def raw_tokens(line: Column) -> Column:

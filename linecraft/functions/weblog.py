@@ -20,7 +20,11 @@ LOG_GRAMMAR = r'(\S+) (\S+) (\S+) \[(.+)\] "([A-Z]*) *(\S+) *(.*)" (\d+) (\S+)'
 # non-whitespace starts: the host must run up to the next space, so every start
 # inside one run succeeds or fails together, and skipping them changes no
 # match while keeping the search linear on long lines of junk.
-LOG_LINE_PATTERN = r"(?d)(?<!\S)" + LOG_GRAMMAR
+#
+# The lookahead asks for the closing quote, status and size before the request
+# is taken apart.  It holds exactly when the rest can match, and without it a long
+# request that is cut off would be split in every possible way.
+LOG_LINE_PATTERN = r"(?d)(?<!\S)" + LOG_GRAMMAR.replace(r'\] "', r'\] "(?= *\S.*" \d+ \S)')
 
 # Log time: dd/Mon/yyyy:HH:mm:ss, a space, then a five-character offset.
 LOG_TIME_PATTERN = r"(\d{2})/(\w{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) (\S{5})"

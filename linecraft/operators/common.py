@@ -35,24 +35,6 @@ def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.distinct()
 
 
-def spread_coarse_input(df: DataFrame) -> DataFrame:
-    """Spread ``df`` evenly over the cores when its scan has fewer partitions than there are cores.
-
-    A large file stored as one row group (or any unsplittable file) is read
-    by a single task, which would then parse every line alone.  Spreading
-    such input round-robin first puts every core to work.  Round-robin, not
-    by key, so that even a line delivered millions of times cannot pile up in
-    one task; copies are folded afterwards by the de-duplication, which
-    aggregates partially in every task before its own shuffle.  Input that
-    already arrives in many splits is left as it is.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def count_by(df: DataFrame, keys: Sequence[str | Column] | str | Column, name: str = "n") -> DataFrame:
     """Rows per key as ``name`` (bigint)."""
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))

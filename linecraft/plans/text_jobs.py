@@ -8,16 +8,18 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.operators import text as ops
-from linecraft.operators.common import spread_coarse_input
 from linecraft.sources import read_lines, read_table, write_lines
 
+#: Parts of a stored inverted index; a lookup reads one.
+POSTING_BUCKETS = 64
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_coarse_input(read_table(spark, folder, "book_lines"))
+    return read_table(spark, folder, "book_lines")
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,6 +142,30 @@ def inverted_index_job(spark: SparkSession, folder: str, output: str | None = No
     return index
 
 
+def top_words_postings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The inverted index as one row per word and line, however frequent the word is.
+
+    With ``output`` the rows are written there, partitioned by ``bucket``, so that
+    ``lines_with_word`` reads one bucket only.
+    """
+    postings = ops.inverted_index_postings(ops.number_lines(read_table(spark, folder, "book_lines")))
+    bucketed = postings.withColumn("bucket", _word_bucket(F.col("word")))
+    if output is not None:
+        bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(output)
+        return spark.read.parquet(output).select(*bucketed.columns)
+    return bucketed
+
+
+def _word_bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(POSTING_BUCKETS)).cast("int")
+
+
+def lines_with_word(spark: SparkSession, postings: str, word: str) -> DataFrame:
+    """``line_no`` of the lines that hold ``word``, from postings that ``top_words_postings`` wrote."""
+    bucket = spark.range(1).select(_word_bucket(F.lit(word))).first()[0]
+    return spark.read.parquet(postings).where((F.col("bucket") == bucket) & (F.col("word") == word)).select("line_no")
+
+
 def number_text_files(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Number the lines of plain text files 1..N in file order as ``n<TAB>line``.
 

@@ -7,18 +7,17 @@ needs are extracted and shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from linecraft.operators import weblog as ops
-from linecraft.operators.common import drop_copies, spread_coarse_input
-from linecraft.sources import read_table
+from linecraft.operators.common import drop_copies
+from linecraft.sources import read_table, require_absent
 
 PARSED_COLUMNS = ["file_name", "pos", "line", *ops.RECORD_COLUMNS, "is_valid"]
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_coarse_input(read_table(spark, folder, "access_log"))
+    return read_table(spark, folder, "access_log")
 
 
 def _records(spark: SparkSession, folder: str, *columns: str, distinct_lines: bool = True) -> DataFrame:
@@ -37,26 +36,15 @@ def access_log_parse(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_access_log(spark: SparkSession, folder: str, target: str, quarantine: str) -> DataFrame:
     """Write valid records as a typed Parquet table and rejected lines to a quarantine table.
 
-    Both outputs come from one parse: the parsed lines are written once,
-    split by validity, and the valid/rejected counts are observed during that
-    single write instead of by extra passes.  Returns a one-row DataFrame
-    ``valid, rejected``.  Fails if either output already exists.
+    Fails before writing anything if either exists.  Returns a one-row DataFrame
+    ``valid, rejected``, counted from the written tables.
     """
+    require_absent(spark, target, quarantine)
     parsed = access_log_parse(spark, folder)
-    obs = Observation("access_log_ingest")
-    parsed = parsed.observe(
-        obs,
-        F.count_if(F.col("is_valid")).alias("valid"),
-        F.count_if(~F.col("is_valid")).alias("rejected"),
-    )
-    parsed = parsed.persist()
-    try:
-        ops.valid_log_records(parsed).drop("line").write.mode("errorifexists").parquet(target)
-        ops.valid_log_records(parsed, valid=False).write.mode("errorifexists").parquet(quarantine)
-    finally:
-        parsed.unpersist()
-    counts = obs.get
-    return spark.createDataFrame([(int(counts["valid"]), int(counts["rejected"]))], "valid bigint, rejected bigint")
+    ops.valid_log_records(parsed).drop("line").write.mode("errorifexists").parquet(target)
+    ops.valid_log_records(parsed, valid=False).write.mode("errorifexists").parquet(quarantine)
+    counts = spark.read.parquet(target).count(), spark.read.parquet(quarantine).count()
+    return spark.createDataFrame([counts], "valid bigint, rejected bigint")
 
 
 def not_found_daily_report(spark: SparkSession, folder: str) -> DataFrame:

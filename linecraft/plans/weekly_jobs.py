@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.functions.weekly import SERIES_COLUMNS
 from linecraft.operators import weekly as ops
-from linecraft.sources import read_table
+from linecraft.sources import read_if_exists, read_table, require_absent
 
 PARSED_COLUMNS = ["file_name", "pos", "line", "week_start", *SERIES_COLUMNS, "is_valid"]
 UPSERT_COLUMNS = ["file_name", "week_start", "pos", *SERIES_COLUMNS]
@@ -32,13 +31,14 @@ def weekly_series_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_weekly_series(spark: SparkSession, folder: str, target: str, quarantine: str) -> None:
-    """Write valid weekly records as a typed Parquet table and rejected lines to a quarantine table."""
-    parsed = _parsed(spark, folder).persist()
-    try:
-        ops.valid_weekly_records(parsed).write.mode("errorifexists").parquet(target)
-        ops.valid_weekly_records(parsed, valid=False).write.mode("errorifexists").parquet(quarantine)
-    finally:
-        parsed.unpersist()
+    """Write valid weekly records as a typed Parquet table and rejected lines to a quarantine table.
+
+    Fails before writing anything if either exists.
+    """
+    require_absent(spark, target, quarantine)
+    parsed = _parsed(spark, folder)
+    ops.valid_weekly_records(parsed).write.mode("errorifexists").parquet(target)
+    ops.valid_weekly_records(parsed, valid=False).write.mode("errorifexists").parquet(quarantine)
 
 
 def monthly_average_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,13 +78,6 @@ def weekly_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     return ops.weekly_file_quality(_parsed(spark, folder))
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_weekly_records(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
     """Merge weekly records into the Parquet table at ``table``, keyed by (file_name, week_start).
 
@@ -97,7 +90,7 @@ def merge_weekly_records(spark: SparkSession, updates: DataFrame, table: str) ->
     """
     bucket = F.pmod(F.xxhash64("file_name"), F.lit(UPSERT_BUCKETS)).cast("int").alias("bucket")
     fresh = ops.latest_per_week(updates.select(*UPSERT_COLUMNS))
-    existing = _read_if_exists(spark, table)
+    existing = read_if_exists(spark, table)
     if existing is not None:
         touched = fresh.select(bucket).distinct()
         current = existing.join(F.broadcast(touched), "bucket", "left_semi").select(*UPSERT_COLUMNS)

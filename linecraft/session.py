@@ -1,4 +1,4 @@
-"""Session helpers: a local session for command-line use and shared work folders."""
+"""Session helpers: a session for command-line use and shared work folders."""
 
 from __future__ import annotations
 
@@ -7,17 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "linecraft", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local SparkSession with the settings these jobs are tuned for.
-
-    On a cluster, build the session as usual instead; the jobs only rely on
-    ``spark.checkpoint.dir`` pointing at a shared folder.
-    """
+def job_session(app_name: str = "linecraft") -> SparkSession:
+    """A session for one job; master, memory and partitions come from ``spark-submit`` or Spark's defaults."""
     return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config(

@@ -9,7 +9,9 @@ from linecraft.sources.schemas import (
 )
 from linecraft.sources.tables import (
     read_table,
+    read_if_exists,
     read_table_stream,
+    require_absent,
     read_lines,
     from_values,
     write_lines,
@@ -23,7 +25,9 @@ __all__ = [
     "WORD_PAIRS_SCHEMA",
     "TABLE_SCHEMAS",
     "read_table",
+    "read_if_exists",
     "read_table_stream",
+    "require_absent",
     "read_lines",
     "from_values",
     "write_lines",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,6 +27,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is nothing at that path; any other fault is raised."""
+    try:
+        return spark.read.option("basePath", path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Fail if any of the paths holds a table, before a job writes the first of them."""
+    for path in paths:
+        if read_if_exists(spark, path) is not None:
+            raise FileExistsError(f"{path} exists already; nothing was written")
+
+
 def read_table_stream(
     spark: SparkSession,
     folder: str,
@@ -34,18 +52,14 @@ def read_table_stream(
 ) -> DataFrame:
     """Read a landed table as a stream of appended Parquet files.
 
-    ``folder`` is watched for new files whose name starts with ``name`` (the
-    table file itself, or files such as ``<name>.parquet`` /
-    ``<name>-00042.parquet`` dropped there by a loader).  The schema is fixed
-    up front, as a streaming source requires.
+    The stream takes ``<name>.parquet``, as one file or as a folder of part
+    files, and files or folders such as ``<name>-00042.parquet`` that a loader
+    drops beside it.  The schema is fixed up front, as a streaming source requires.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{name}{{.parquet,-*.parquet}}"))
 
 
 def read_lines(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:

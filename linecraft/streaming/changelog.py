@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linecraft.sources import read_if_exists
+
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each micro-batch to ``<path>/batch_id=<id>`` (replay-safe)."""
@@ -46,12 +47,10 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     ``schema`` (without ``batch_id``) lets the reader return an empty table
     before the first batch has been written.
     """
-    try:
+    if schema is None:
         return spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], f"{schema}, batch_id int")
+    stored = read_if_exists(spark, path)
+    return stored if stored is not None else spark.createDataFrame([], f"{schema}, batch_id int")
 
 
 def current_values(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,9 +64,8 @@ def current_values(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _latest_snapshot(spark: SparkSession, snapshots: str):
-    try:
-        stored = spark.read.parquet(snapshots)
-    except AnalysisException:
+    stored = read_if_exists(spark, snapshots)
+    if stored is None:
         return None
     upto = stored.agg(F.max("upto")).first()[0]
     if upto is None:

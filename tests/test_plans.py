@@ -58,15 +58,6 @@ def test_grammar_searched_once_per_line(spark, sf001):
     assert "RLIKE(line" not in plan
 
 
-def test_split_inputs_are_parsed_where_read(spark, workdir):
-    from linecraft.operators.common import spread_coarse_input
-
-    many = spark.range(0, 100000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread_coarse_input(many) is many
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread_coarse_input(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
 def test_copies_fold_with_a_hash_aggregate(spark, sf001):
     plan = _plan(weblog_jobs.top_endpoints(spark, sf001))
     assert "SortAggregate" not in plan
