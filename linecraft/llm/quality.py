@@ -160,7 +160,9 @@ def judge(
     ``max_false_rejection`` of the good documents.  A stratum with too few labels
     to show that has only the fixed rules.  Null and empty texts have no words and
     fail the fixed rules; documents without a stratum form one of their own.
-    Repeated rows are each judged, and the texts themselves are not shuffled.
+    Repeated rows are each judged, and the texts themselves are not shuffled.  The cutoffs
+    sent to the tasks are a row for each stratum that has well over a hundred labelled
+    good documents.
     """
     plain = documents.withColumn("_stratum", F.coalesce(F.col(stratum).cast("string"), F.lit("")))
     narrow = add_text_columns(plain, text, measure, MEASURES, keep=[key, "_stratum"])
@@ -171,7 +173,7 @@ def judge(
         cutoff = F.try_element_at("_cutoffs", F.lit(rule))
         passed &= cutoff.isNull() | (_ratio(rule) <= cutoff)
     return (
-        measured.join(cutoffs, F.col("_stratum") == F.col("_stratum_of"), "left")
+        measured.join(F.broadcast(cutoffs.where(F.size("_cutoffs") > 0)), F.col("_stratum") == F.col("_stratum_of"), "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & (F.col("_cutoffs").isNull() | passed))
         .drop("_stratum", "_stratum_of", "_cutoffs")

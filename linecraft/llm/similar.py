@@ -229,7 +229,7 @@ def group_similar(documents: DataFrame, text: str = "text", key: str = "doc_id",
     )
     entries = indexed.join(kinds.select(F.col("doc").alias(key)), key, "left_semi").select(F.col(key).alias("doc"), F.inline(F.arrays_zip("keys", "room")))
     # Most keys belong to one set only; they go first.
-    common = entries.groupBy("keys").agg((F.min("doc") != F.max("doc")).alias("shared")).where("shared").select("keys")
+    common = entries.groupBy("keys").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("keys")
     shared = entries.join(common, "keys", "left_semi").distinct().join(kinds, "doc").checkpoint()
     member = F.struct("n", "parity", "room")
     # The member with the most to share stands for its entry in the index.
