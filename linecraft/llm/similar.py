@@ -12,6 +12,8 @@ one of them; only members that this leaves in different groups are compared furt
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linecraft.llm.columns import add_text_columns
 from linecraft.llm.components import connected_components
-from linecraft.llm.words import mix, split_words, window_hashes, windows
+from linecraft.llm.words import mix, pieces, split_words, window_hashes, windows
 from linecraft.sources.tables import table_path
 
 #: At most so many shingles are told apart by how frequent they are; all others count as rare.
@@ -128,7 +130,7 @@ def _pairs(row: np.ndarray, classes: int) -> np.ndarray:
 
 
 def index_keys(texts: pa.Array, width: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> dict[str, object]:
-    """The index keys of each text's set, and how much it can at most share with a set that has the key too."""
+    """The index keys of each text's set: first ``n_alone`` rare shingles in order, then pairs of the ``n_frequent`` frequent ones."""
     found, owners = shingles(texts, width)
     n = np.bincount(owners, minlength=len(texts))
     rank = np.zeros(len(found), dtype=np.int64)
@@ -141,7 +143,7 @@ def index_keys(texts: pa.Array, width: int, percent: int, frequent: tuple[np.nda
     place = np.arange(len(found)) - first[owners]
     prefix = n - _least_overlap(n, percent) + 1
     alone = (rank == 0) & (place < prefix[owners])
-    keys, room, of = [found[alone]], [(n[owners] - place)[alone]], [owners[alone]]
+    keys, of = [found[alone]], [owners[alone]]
     n_frequent = np.bincount(owners[rank > 0], minlength=len(texts))
     for k in np.flatnonzero((n > 1) & (n_frequent >= _least_overlap(n, percent))):
         sizes = np.array([_least_overlap(n[k], percent), n[k], n[k] * 100 // percent])
@@ -150,13 +152,14 @@ def index_keys(texts: pa.Array, width: int, percent: int, frequent: tuple[np.nda
             row = found[start][rank[start] > 0]
             made = np.unique(_pairs(row, classes))
             keys.append(made)
-            room.append(np.full(len(made), n_frequent[k]))
             of.append(np.full(len(made), k))
     of = np.concatenate(of)
     order = np.argsort(of, kind="stable")
     return {
         "keys": _lists(np.concatenate(keys)[order].view(np.int64), of[order], len(texts), pa.int64()),
-        "room": _lists(np.concatenate(room)[order], of[order], len(texts), pa.int32()),
+        "size": n.astype(np.int32),
+        "n_alone": np.bincount(owners[alone], minlength=len(texts)).astype(np.int32),
+        "n_frequent": n_frequent.astype(np.int32),
     }
 
 
@@ -189,17 +192,20 @@ def _verified(pairs: DataFrame, documents: DataFrame, key: str, text: str, width
     slot = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_SLOTS)).alias("_slot")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot("id")).distinct()
     near = documents.select(key, text, slot(key)).join(F.broadcast(involved), "_slot", "left_semi")
-    hashed = add_text_columns(
-        near,
-        text,
-        lambda texts: {"s": _lists((x := shingles(texts, width))[0].view(np.int64), x[1], len(texts), pa.int64())},
-        "s array<bigint>",
-        keep=[key],
-    )
-    left, right = hashed.toDF("a", "sa"), hashed.toDF("b", "sb")
-    both = F.size(F.array_intersect("sa", "sb"))
-    similar = 100 * both >= percent * (F.size("sa") + F.size("sb") - both)
-    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
+    # Texts shuffle in less room than their shingles, which do not compress.
+    left, right = near.select(F.col(key).alias("a"), F.col(text).alias("text_a")), near.select(F.col(key).alias("b"), F.col(text).alias("text_b"))
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text_a"):
+            x, of_x = shingles(piece.column("text_a"), width)
+            y, of_y = shingles(piece.column("text_b"), width)
+            in_both = np.isin(mix(x + mix(of_x.astype(np.uint64))), mix(y + mix(of_y.astype(np.uint64))))
+            both = np.bincount(of_x[in_both], minlength=len(piece))
+            total = np.bincount(of_x, minlength=len(piece)) + np.bincount(of_y, minlength=len(piece)) - both
+            yield piece.select(["a", "b"]).filter(pa.array(100 * both >= percent * total))
+
+    found = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    return found.mapInArrow(similar, found.select("a", "b").schema)
 
 
 def group_similar(documents: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, percent: int = 80) -> DataFrame:
@@ -224,29 +230,42 @@ def group_similar(documents: DataFrame, text: str = "text", key: str = "doc_id",
         documents.where(F.col(key).isNotNull()),
         text,
         lambda texts: index_keys(texts, width, percent, frequent),
-        "keys array<bigint>, room array<int>",
+        "keys array<bigint>, size int, n_alone int, n_frequent int",
         keep=[key],
     )
-    entries = indexed.join(kinds.select(F.col("doc").alias(key)), key, "left_semi").select(F.col(key).alias("doc"), F.inline(F.arrays_zip("keys", "room")))
+    placed = indexed.join(kinds.select(F.col("doc").alias(key)), key, "left_semi").select("*", F.posexplode("keys").alias("_place", "_key"))
+    # How much a set can at most share with another one that has the key too.
+    room = F.when(F.col("_place") < F.col("n_alone"), F.col("size") - F.col("_place")).otherwise(F.col("n_frequent"))
+    # The condition always holds.  It makes both uses of the entries need the same columns, so that Spark indexes the texts once.
+    entries = placed.select(F.col(key).alias("doc"), F.col("_key").alias("keys"), room.alias("room")).where("room > 0")
     # Most keys belong to one set only; they go first.
     common = entries.groupBy("keys").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("keys")
     shared = entries.join(common, "keys", "left_semi").distinct().join(kinds, "doc").checkpoint()
     member = F.struct("n", "parity", "room")
     # The member with the most to share stands for its entry in the index.
-    heads = shared.groupBy("keys").agg(F.min(F.struct((-F.col("room")).alias("less"), F.col("doc"), member.alias("y"))).alias("head"))
-    led = shared.select("keys", "doc", member.alias("x")).join(heads.select("keys", F.col("head.doc").alias("head"), "head.y"), "keys").checkpoint()
-    to_head = led.where(F.col("doc") != F.col("head")).where(_may_link("x", "y", percent)).select(F.col("doc").alias("a"), F.col("head").alias("b"))
+    least = F.min(F.struct((-F.col("room")).alias("less"), "doc", "n", "parity")).alias("head")
+    heads = shared.groupBy("keys").agg(least, (F.count(F.lit(1)) > 2).alias("crowded"))
+    led = (
+        shared.select("keys", "doc", member.alias("x"))
+        .join(heads.select("keys", F.col("head.doc").alias("head"), F.struct("head.n", "head.parity", (-F.col("head.less")).alias("room")).alias("y"), "crowded"), "keys")
+        .where("doc != head")
+        .select("keys", "doc", "head", "x", "crowded", _may_link("x", "y", percent).alias("close"))
+        .checkpoint()
+    )
+    to_head = led.where("close").select(F.col("doc").alias("a"), F.col("head").alias("b"))
     links = _verified(_alike(to_head.distinct(), sets, key, percent), documents, key, text, width, percent).checkpoint()
     groups = connected_components(links, "a", "b").checkpoint()
 
     # Members that are still apart from their entry's head are compared with all other groups in the entry.
+    # An entry of two has no others.
     named = (
-        led.join(groups.toDF("doc", "_own"), "doc", "left")
+        led.where("crowded")
+        .join(groups.toDF("doc", "_own"), "doc", "left")
         .join(groups.toDF("head", "_heads"), "head", "left")
-        .select("keys", "doc", "x", "head", F.coalesce("_own", "doc").alias("own"), F.coalesce("_heads", "head").alias("main"))
+        .select("keys", "doc", "x", F.coalesce("_own", "doc").alias("own"), F.coalesce("_heads", "head").alias("main"))
     )
     apart = named.where("own != main").select("keys", F.col("doc").alias("a"), F.col("own").alias("own_a"), "x")
-    others = named.where("doc != head").select("keys", F.col("doc").alias("b"), F.col("own").alias("own_b"), "main", F.col("x").alias("y"))
+    others = named.select("keys", F.col("doc").alias("b"), F.col("own").alias("own_b"), "main", F.col("x").alias("y"))
     further = (
         apart.join(others, "keys")
         .where((F.col("own_a") != F.col("own_b")) & ((F.col("own_b") == F.col("main")) | (F.col("a") < F.col("b"))) & _may_link("x", "y", percent))
