@@ -4,8 +4,8 @@
 
 Reports with printable lines (``top_words_report``, ``raw_word_count_report``)
 print those lines; other jobs print their rows with tabs between the values.  With ``--output`` the jobs
-that export (text reports, numbered lines, the inverted index, the weekly
-merge) also write there, and the others write their result as Parquet; nothing is printed then.
+that export (both parsers, text reports, numbered lines, the inverted index, the
+weekly merge) write there, and the others write their result as Parquet; nothing is printed then.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.weblog import (
@@ -226,36 +226,23 @@ def size_quantiles(records: DataFrame) -> DataFrame:
     return approx_quantiles(records, "size", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
-def approx_top_endpoints(
-    records: DataFrame,
-    k: int = 10,
-    buckets: int = 64,
-    per_bucket: int | None = None,
-    tracked: int = 10000,
-    fan_in: int = 64,
-) -> DataFrame:
-    """Heavy-hitter endpoints found with bounded frequent-items sketches, reported with exact counts.
-
-    Pass one hashes endpoints into ``buckets`` disjoint groups and folds each
-    group into frequent-items sketches (at most ``tracked`` items each).  The
-    sketches are merged as a tree: first per (group, task number modulo
-    ``fan_in``), then per group, so no step reads one sketch per task.  An
-    endpoint frequent overall is frequent within its own group, so the
-    groups' leaders (``per_bucket`` each, ``3 * k`` by default) hold every
-    candidate for the overall top ``k``.  Pass two counts only those
-    candidates exactly; their number is at most ``buckets * per_bucket``, a
-    fixed bound, so the list is broadcast.
+def approx_top_endpoints(records: DataFrame, k: int = 10, buckets: int = 64, tracked: int = 10000, fan_in: int = 64) -> DataFrame:
+    """The most requested endpoints with estimated counts, from bounded frequent-items sketches in one pass.
+
+    Endpoints are hashed into ``buckets`` disjoint groups and each group is
+    folded into sketches (at most ``tracked`` items each).  The sketches are
+    merged as a tree: first per (group, task number modulo ``fan_in``), then
+    per group, so no step reads one sketch per task.  An endpoint's estimate
+    is never below its true count, and above it by at most a small share of
+    its group's requests.  The overall top ``k`` are among the groups' top ``k``.
     """
-    per_bucket = per_bucket or 3 * k
     bucket = F.pmod(F.xxhash64("endpoint"), F.lit(buckets)).alias("bucket")
     partial = records.groupBy(bucket, (F.spark_partition_id() % fan_in).alias("fan")).agg(
         F.expr(f"approx_top_k_accumulate(endpoint, {int(tracked)})").alias("sketch")
     )
     merged = partial.groupBy("bucket").agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
-    leaders = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(per_bucket)})")).alias("t"))
-    candidates = leaders.select(F.col("t.item").alias("endpoint"))
-    exact = count_by(records.join(F.broadcast(candidates), "endpoint", "left_semi"), "endpoint")
-    return top_k(exact, "n", "endpoint", k)
+    leaders = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(k)})")).alias("t"))
+    return top_k(leaders.select(F.col("t.item").alias("endpoint"), F.col("t.count").alias("n")), "n", "endpoint", k)
 
 
 # ---------------------------------------------------------------------------
@@ -416,46 +403,49 @@ def host_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     ``session_end`` and ``requests``.  Times are the wall clock as written.
 
     The work is split by (host, calendar day), so a host that sends a large
-    share of all requests is spread over many tasks: requests are first
-    folded per (host, second); each day is ordered on its own; the last time
-    of the previous active day and the session numbers opened before a day
-    come from two small per-(host, day) tables, ordered per host.
+    share of all requests is spread over many tasks.  Requests are folded per
+    second and joined to pieces of a session inside their day; a day has few
+    pieces, and only these are ordered per host, where a piece that starts
+    soon after the one before it goes on with its session.
     """
+    seconds = wall_seconds(F.col("time"))
     timed = (
         records.where(F.col("time").isNotNull())
-        .select("host", "time", wall_seconds(F.col("time")).alias("secs"))
-        .groupBy("host", "time", "secs")
+        .groupBy("host", "time")
         .agg(F.count(F.lit(1)).alias("hits"))
-        .withColumn("day", F.floor(F.col("secs") / 86400))
+        .select("host", "time", "hits", seconds.alias("secs"), F.floor(seconds / 86400).alias("day"))
     )
     by_day = Window.partitionBy("host", "day").orderBy("secs")
-    per_day = timed.groupBy("host", "day").agg(F.max("secs").alias("last_secs"))
-    per_host = Window.partitionBy("host").orderBy("day")
-    carried = per_day.select("host", "day", F.lag("last_secs").over(per_host).alias("carry_secs"))
-    flagged = timed.join(carried, ["host", "day"]).withColumn(
-        "prev_secs", F.coalesce(F.lag("secs").over(by_day), F.col("carry_secs"))
-    ).withColumn(
-        "opens", (F.col("prev_secs").isNull() | (F.col("secs") - F.col("prev_secs") > gap_seconds)).cast("int")
-    )
-    opened = flagged.groupBy("host", "day").agg(F.sum("opens").alias("day_opens"))
-    offsets = opened.select(
-        "host",
-        "day",
-        F.coalesce(
-            F.sum("day_opens").over(per_host.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("opened_before"),
-    )
-    numbered = flagged.join(offsets, ["host", "day"]).withColumn(
-        "session_no",
-        (F.col("opened_before") + F.sum("opens").over(by_day.rowsBetween(Window.unboundedPreceding, 0))).cast("bigint"),
+    pieces = (
+        timed.withColumn("opens", _starts_after_gap(F.col("secs"), F.lag("secs").over(by_day), gap_seconds))
+        .withColumn("piece", F.sum("opens").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("host", "day", "piece")
+        .agg(
+            F.min("time").alias("start"),
+            F.max("time").alias("end"),
+            F.min("secs").alias("first"),
+            F.max("secs").alias("last"),
+            F.sum("hits").alias("hits"),
+        )
     )
-    return numbered.groupBy("host", "session_no").agg(
-        F.min("time").alias("session_start"),
-        F.max("time").alias("session_end"),
-        F.sum("hits").cast("bigint").alias("requests"),
+    by_host = Window.partitionBy("host").orderBy("day", "piece")
+    return (
+        pieces.withColumn("opens", _starts_after_gap(F.col("first"), F.lag("last").over(by_host), gap_seconds))
+        .withColumn("session_no", F.sum("opens").over(by_host.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
+        .groupBy("host", "session_no")
+        .agg(
+            F.min("start").alias("session_start"),
+            F.max("end").alias("session_end"),
+            F.sum("hits").cast("bigint").alias("requests"),
+        )
     )
 
 
+def _starts_after_gap(start: Column, previous: Column, gap_seconds: int) -> Column:
+    """1 where nothing came in the ``gap_seconds`` before ``start``, else 0."""
+    return (previous.isNull() | (start - previous > gap_seconds)).cast("int")
+
+
 def log_file_quality(lines: DataFrame) -> DataFrame:
     """Per log file: rows delivered, distinct lines, valid, rejected and valid-with-NULL-time lines.
 

@@ -24,11 +24,15 @@ def _records(spark: SparkSession, folder: str, *columns: str, distinct_lines: bo
     return ops.valid_records(_lines(spark, folder), list(columns), distinct_lines=distinct_lines)
 
 
-def access_log_parse(spark: SparkSession, folder: str) -> DataFrame:
+def access_log_parse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every distinct (file_name, pos) line with its parsed fields and ``is_valid``.
 
-    Copies are dropped on the raw lines first, so each line is parsed once.
+    Copies are dropped on the raw lines first, so each line is parsed once.  With
+    ``output`` the valid records are written to its folder ``records`` and the rejected
+    lines to ``rejected``; the result is then their counts, as in ``ingest_access_log``.
     """
+    if output is not None:
+        return ingest_access_log(spark, folder, f"{output}/records", f"{output}/rejected")
     lines = drop_copies(_lines(spark, folder), ops.LINE_KEY)
     return ops.parse_access_log(lines).select(*PARSED_COLUMNS)
 

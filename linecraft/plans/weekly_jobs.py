@@ -25,20 +25,29 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return ops.valid_weekly_records(_parsed(spark, folder))
 
 
-def weekly_series_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Every weekly line with its parsed date and counts and ``is_valid``."""
+def weekly_series_parse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every weekly line with its parsed date and counts and ``is_valid``.
+
+    With ``output`` the valid records are written to its folder ``records`` and the rejected
+    lines to ``rejected``; the result is then their counts, as in ``ingest_weekly_series``.
+    """
+    if output is not None:
+        return ingest_weekly_series(spark, folder, f"{output}/records", f"{output}/rejected")
     return _parsed(spark, folder).select(*PARSED_COLUMNS)
 
 
-def ingest_weekly_series(spark: SparkSession, folder: str, target: str, quarantine: str) -> None:
+def ingest_weekly_series(spark: SparkSession, folder: str, target: str, quarantine: str) -> DataFrame:
     """Write valid weekly records as a typed Parquet table and rejected lines to a quarantine table.
 
-    Fails before writing anything if either exists.
+    Fails before writing anything if either exists.  Returns a one-row DataFrame
+    ``valid, rejected``, counted from the written tables.
     """
     require_absent(spark, target, quarantine)
     parsed = _parsed(spark, folder)
     ops.valid_weekly_records(parsed).write.mode("errorifexists").parquet(target)
     ops.valid_weekly_records(parsed, valid=False).write.mode("errorifexists").parquet(quarantine)
+    counts = spark.read.parquet(target).count(), spark.read.parquet(quarantine).count()
+    return spark.createDataFrame([counts], "valid bigint, rejected bigint")
 
 
 def monthly_average_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,11 @@ def test_grammar_searched_once_per_line(spark, sf001):
     assert "RLIKE(line" not in plan
 
 
+@pytest.mark.parametrize("name", ["host_sessions", "approx_top_endpoints"])
+def test_one_log_search_for_the_whole_report(spark, sf001, name):
+    assert _plan(getattr(weblog_jobs, name)(spark, sf001)).count("regexp_replace(concat(line") == 1
+
+
 def test_copies_fold_with_a_hash_aggregate(spark, sf001):
     plan = _plan(weblog_jobs.top_endpoints(spark, sf001))
     assert "SortAggregate" not in plan

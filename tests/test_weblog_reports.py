@@ -109,6 +109,15 @@ def test_ingest_writes_typed_table_and_quarantine(spark, sf001, workdir):
         weblog_jobs.ingest_access_log(spark, sf001, f"{workdir}/records", f"{workdir}/other")
 
 
+def test_reports_start_from_the_written_records(spark, odd, workdir):
+    counts = weblog_jobs.access_log_parse(spark, odd, output=f"{workdir}/log").first()
+    records = spark.read.parquet(f"{workdir}/log/records")
+    assert counts["valid"] == records.count() and counts["rejected"] > 0
+    for name in ["top_endpoints", "daily_requests", "status_distribution", "host_sessions"]:
+        from_lines = getattr(weblog_jobs, name)(spark, odd).collect()
+        assert sorted(map(str, getattr(ops, name)(records).collect())) == sorted(map(str, from_lines)), name
+
+
 def test_hours_ignore_the_session_time_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -94,7 +94,7 @@ def test_merge_is_idempotent_and_order_free(spark, sf01, workdir):
 
 
 def test_ingest_splits_valid_and_rejected(spark, sf001, workdir):
-    weekly_jobs.ingest_weekly_series(spark, sf001, f"{workdir}/weeks", f"{workdir}/bad")
+    counts = weekly_jobs.weekly_series_parse(spark, sf001, output=f"{workdir}/weekly").first()
     parsed = weekly_jobs.weekly_series_parse(spark, sf001)
-    assert spark.read.parquet(f"{workdir}/weeks").count() == parsed.where("is_valid").count()
-    assert spark.read.parquet(f"{workdir}/bad").count() == parsed.where("NOT is_valid").count()
+    assert counts["valid"] == spark.read.parquet(f"{workdir}/weekly/records").count() == parsed.where("is_valid").count()
+    assert counts["rejected"] == spark.read.parquet(f"{workdir}/weekly/rejected").count() == parsed.where("NOT is_valid").count()
