@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.llm.columns import add_text_columns
@@ -30,6 +30,8 @@ FREQUENT = 200_000
 LEAST_FREQUENT = 10
 #: Places in the filter for documents that are in a candidate pair.
 FILTER_SLOTS = 1 << 22
+#: A pair that shares many keys is skipped where both members share one of so many keys just before.
+KEYS_BEFORE = 4
 #: Bits in a set's sketch: which of so many classes hold an odd number of its shingles.
 SKETCH_BITS = 2048
 
@@ -257,19 +259,23 @@ def group_similar(documents: DataFrame, text: str = "text", key: str = "doc_id",
     groups = connected_components(links, "a", "b").checkpoint()
 
     # Members that are still apart from their entry's head are compared with all other groups in the entry.
-    # An entry of two has no others.
+    # An entry of two has no others.  Near copies share most of their keys: a pair that shares one of the keys just before
+    # is left to that key, where both have at least as much room, so the first key they share always names it.
+    earlier = Window.partitionBy("doc").orderBy(F.col("x.room").desc(), "keys").rowsBetween(-KEYS_BEFORE, -1)
     named = (
         led.where("crowded")
         .join(groups.toDF("doc", "_own"), "doc", "left")
+        .withColumn("before", F.collect_list("keys").over(earlier))
         .join(groups.toDF("head", "_heads"), "head", "left")
-        .select("keys", "doc", "x", F.coalesce("_own", "doc").alias("own"), F.coalesce("_heads", "head").alias("main"))
+        .select("keys", "doc", "x", "before", F.coalesce("_own", "doc").alias("own"), F.coalesce("_heads", "head").alias("main"))
     )
-    apart = named.where("own != main").select("keys", F.col("doc").alias("a"), F.col("own").alias("own_a"), "x")
-    others = named.select("keys", F.col("doc").alias("b"), F.col("own").alias("own_b"), "main", F.col("x").alias("y"))
+    apart = named.where("own != main").select("keys", F.col("doc").alias("a"), F.col("own").alias("own_a"), "x", F.col("before").alias("before_a"))
+    others = named.select("keys", F.col("doc").alias("b"), F.col("own").alias("own_b"), "main", F.col("x").alias("y"), F.col("before").alias("before_b"))
     further = (
         apart.join(others, "keys")
         .where((F.col("own_a") != F.col("own_b")) & ((F.col("own_b") == F.col("main")) | (F.col("a") < F.col("b"))) & _may_link("x", "y", percent))
-        .select("a", "b")
+        .where(~F.arrays_overlap("before_a", "before_b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
     more = _verified(_alike(further, sets, key, percent), documents, key, text, width, percent)
