@@ -1,15 +1,13 @@
 """Score texts with a Katz backoff model that is counted from the corpus itself.
 
-The model has three tables, each the backoff of the one before:
+The model is made of tables that grow with the corpus and stay partitioned:
 
-* pairs of word classes that follow each other,
-* single word classes,
-* words within a class.
+* pairs of words that follow each other, with their chance,
+* the weight with which each word, as a context, backs off to single words,
+* single words, with their chance.
 
-Each of the most frequent words is a class of its own and all others share one, so the
-first two tables have a fixed largest size.  The word table grows with the corpus: its
-frequent part is sent to the tasks, and the rest is joined.  Low counts are discounted
-by Good-Turing, and backoff weights are set so that every distribution sums to one.
+Low counts are discounted by Good-Turing, and backoff weights are set so that every
+distribution sums to one.  The tokens to be scored are joined to these tables.
 """
 
 from __future__ import annotations
@@ -25,10 +23,6 @@ from linecraft.llm.columns import add_text_columns, text_rows
 from linecraft.llm.words import split_words
 from linecraft.sources.tables import table_path
 
-#: Word classes: the most frequent words, and class 0 for all others.
-CLASSES = 1024
-#: At most so many word counts are sent to every task.
-SENT_WORDS = 500_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 
@@ -59,57 +53,24 @@ def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
-def _discounted(counts: np.ndarray, count_of_counts: dict[int, int]) -> np.ndarray:
-    return counts * discounts(count_of_counts)[np.minimum(counts, DISCOUNTED + 1)]
+def _count_of_counts(table: DataFrame) -> dict[int, int]:
+    return {r.n: r.times for r in table.groupBy("n").agg(F.count(F.lit(1)).alias("times")).collect()}
 
 
-class Model(NamedTuple):
-    """What the tasks need to score a text; all logarithms are decimal."""
-
-    words: np.ndarray  # hashes of the frequent words, sorted
-    counts: np.ndarray
-    classes: np.ndarray
-    follow: np.ndarray  # log chance of a class (column) after a class (row)
-    factors: np.ndarray  # discounts of words in class 0
-    other: int  # weight of class 0: its words' occurrences and room for new words
-    unknown: float  # chance of a new word within class 0
-    total: int
-    distinct: int
-
-    @property
-    def complete(self) -> bool:
-        """Whether every counted word is among ``words``."""
-        return len(self.words) == self.distinct
-
+def _discounted(factors: np.ndarray) -> Column:
+    """Column ``n`` after its discount."""
+    return F.element_at(F.array(*[F.lit(float(x)) for x in factors]), F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1) * F.col("n")
 
-def _class_chances(pairs: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Log chances of each class after each class, backing off to ``lower``; every row sums to one."""
-    values, times = np.unique(pairs[pairs > 0], return_counts=True)
-    seen = _discounted(pairs, dict(zip(values.tolist(), times.tolist(), strict=True)))
-    context = pairs.sum(axis=1, keepdims=True)
-    chance = seen / np.maximum(context, 1)
-    unseen = np.where(pairs == 0, lower, 0.0)
-    left = unseen.sum(axis=1, keepdims=True)
-    weight = (1 - chance.sum(axis=1, keepdims=True)) / np.where(left > 0, left, 1)
-    chance = chance + unseen * weight
-    # After a class that everything has followed there is nothing to back off to.
-    return np.log10(np.maximum(chance / chance.sum(axis=1, keepdims=True), 1e-300))
-
-
-def _word_classes(found: np.ndarray, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each token among the words (-1: not there) and its class."""
-    if not len(words):
-        return np.full(len(found), -1), np.zeros(len(found), dtype=np.int64)
-    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
-    at = np.where(words[at] == found, at, -1)
-    return at, np.where(at >= 0, classes[at], 0)
 
+class Model(NamedTuple):
+    """The tables of the model, and what holds for all words."""
 
-def _before(classes: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
-    """The class before each token; a text begins after an end."""
-    before = np.roll(classes, 1)
-    before[first[:-1]] = end
-    return before
+    pairs: DataFrame  # before, word, chance, n (of the word)
+    contexts: DataFrame  # before, weight
+    words: DataFrame  # word, chance, n
+    unknown: float  # chance of a new word
+    total: int
+    distinct: int
 
 
 def word_counts(training: DataFrame, text: str) -> DataFrame:
@@ -122,45 +83,44 @@ def word_counts(training: DataFrame, text: str) -> DataFrame:
     return text_rows(training, text, count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(training: DataFrame, counts: DataFrame, text: str) -> Model:
-    """Build the model from the training texts and their word counts."""
-    steps = dict(sorted(((r.n, r.words) for r in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).collect()), reverse=True))
-    sent, least = 0, max(steps, default=0) + 1
-    for n, words in steps.items():
-        if sent + words > SENT_WORDS:
-            break
-        sent, least = sent + words, n
-    frequent = counts.where(F.col("n") >= least).toArrow()
-    words = frequent["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    words, times = words[order], frequent["n"].to_numpy()[order]
-    ranked = np.lexsort((words, -times, words != END))[: CLASSES - 1]
-    classes = np.zeros(len(words), dtype=np.int64)
-    classes[ranked] = np.arange(1, len(ranked) + 1)
-    end = 1
-    own, own_classes = words[np.sort(ranked)], classes[np.sort(ranked)]
-
-    def count_pairs(texts: pa.Array) -> dict[str, object]:
+def pair_counts(training: DataFrame, text: str) -> DataFrame:
+    """``before``, ``word`` (hashes) and ``n`` over all texts; a text begins after an end."""
+
+    def count(texts: pa.Array) -> dict[str, object]:
         found, first = tokens(texts)
-        after = _word_classes(found, own, own_classes)[1]
-        pairs, times = np.unique(_before(after, first, end) * CLASSES + after, return_counts=True)
-        return {"pair": pairs, "n": times}
-
-    table = text_rows(training, text, count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(CLASSES * CLASSES, dtype=np.int64)
-    pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
-    pairs = pairs.reshape(CLASSES, CLASSES)
+        before = np.roll(found, 1)
+        before[first[:-1]] = END
+        order = np.lexsort((found, before))
+        before, found = before[order], found[order]
+        new = np.flatnonzero(np.concatenate([[True], (np.diff(before) != 0) | (np.diff(found) != 0)])[: len(found)])
+        return {"before": before[new].view(np.int64), "word": found[new].view(np.int64), "n": np.diff(np.append(new, len(found)))}
+
+    return text_rows(training, text, count, "before bigint, word bigint, n bigint").groupBy("before", "word").agg(F.sum("n").alias("n"))
+
+
+def train(training: DataFrame, text: str) -> Model:
+    """Count the training texts and turn the counts into chances."""
+    counts = word_counts(training, text).checkpoint()
+    steps = _count_of_counts(counts)
     total = sum(n * k for n, k in steps.items())
-    # Class 0 also stands for new words, which are as likely as words met once.
-    other = int(total - times[ranked].sum()) + int((times[ranked] == 1).sum()) + 1
-    low = dict(steps)
-    for n in times[ranked].tolist():
-        low[n] -= 1
-    factors = discounts(low)
-    unknown = 1 - sum(n * k * factors[min(n, DISCOUNTED + 1)] for n, k in low.items()) / other
-    single = pairs.sum(axis=0)
-    single[0] = other
-    return Model(words, times, classes, _class_chances(pairs, single / single.sum()), factors, other, unknown, total, sum(steps.values()))
+    factors = discounts(steps)
+    # One more occurrence leaves room for new words even where no count is low.
+    unknown = 1 - sum(n * k * factors[min(n, DISCOUNTED + 1)] for n, k in steps.items()) / (total + 1)
+    words = counts.select("word", (_discounted(factors) / (total + 1)).alias("chance"), "n")
+
+    followed = pair_counts(training, text).checkpoint()
+    kept = _discounted(discounts(_count_of_counts(followed)))
+    pairs = followed.select("before", "word", kept.alias("kept"), F.col("n").alias("n_pair")).join(words, "word")
+    # A context whose pairs are all frequent keeps room for one more word, too.
+    room = F.sum("n_pair") + F.when(F.min("n_pair") > DISCOUNTED, 1).otherwise(0)
+    contexts = (
+        pairs.groupBy("before")
+        .agg(room.alias("room"), F.sum("kept").alias("kept"), F.sum("chance").alias("covered"))
+        .select("before", "room", ((1 - F.col("kept") / F.col("room")) / (1 - F.col("covered"))).alias("weight"))
+        .checkpoint()
+    )
+    chances = pairs.join(contexts.select("before", "room"), "before").select("before", "word", (F.col("kept") / F.col("room")).alias("chance"), "n")
+    return Model(chances, contexts.select("before", "weight"), words, unknown, total, sum(steps.values()))
 
 
 def score_texts(documents: DataFrame, training: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -169,62 +129,44 @@ def score_texts(documents: DataFrame, training: DataFrame, text: str = "text", k
     Columns: ``key``, ``n_tokens`` (words and one end), ``n_known`` (tokens met in training),
     ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score`` (the model), both decimal
     logarithms of the whole text's probability.  A null or empty text is an end alone.
-    All new words count as one.  Repeated rows of a key give one row.
+    All new words count as one.  Each input row gives one row, whatever its key.
     """
-    counts = word_counts(training, text).checkpoint()
-    model = train(training, counts, text)
-    add_one = float(np.log10(model.total + model.distinct + 1))
+    model = train(training, text)
 
     def compute(texts: pa.Array) -> dict[str, object]:
         found, first = tokens(texts)
-        at, classes = _word_classes(found, model.words, model.classes)
-        count = np.where(at >= 0, model.counts[at] if len(model.counts) else 0, 0)
-        within = np.zeros(len(found))
-        plain = (at >= 0) & (classes == 0)
-        within[plain] = np.log10(model.factors[np.minimum(count[plain], DISCOUNTED + 1)] * count[plain] / model.other)
-        score = model.follow[_before(classes, first, 1), classes] + within
-        base = np.log10(count + 1.0) - add_one
-        # Words that were not sent: their counts are joined, or they are known to be new.
-        absent = at < 0
-        if model.complete:
-            score[absent] += np.log10(model.unknown)
-        rare = found[absent & (not model.complete)].view(np.int64)
-        owners = np.repeat(np.arange(len(texts)), np.diff(first))[absent & (not model.complete)]
-        ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(texts)))]).astype(np.int32)
-        return {
-            "n_tokens": np.diff(first),
-            "n_known": np.add.reduceat(count > 0, first[:-1], dtype=np.int64),
-            "base_score": np.add.reduceat(base, first[:-1]),
-            "score": np.add.reduceat(score, first[:-1]),
-            "rare": pa.ListArray.from_arrays(ends, pa.array(rare, pa.int64())),
-        }
-
-    schema = "n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
-    scored = add_text_columns(documents, text, compute, schema, keep=[key]).checkpoint()
-    n = F.coalesce("n", F.lit(0))
-    factor: Column = F.element_at(F.array(*[F.lit(float(x)) for x in model.factors]), F.least(n, F.lit(DISCOUNTED + 1)).cast("int") + 1)
-    rare = (
-        scored.select(key, F.explode("rare").alias("word"))
-        .groupBy(key, "word")
-        .agg(F.count(F.lit(1)).alias("times"))
-        .join(counts, "word", "left")
+        return {"words": pa.ListArray.from_arrays(first.astype(np.int32), pa.array(found.view(np.int64), pa.int64()))}
+
+    split = add_text_columns(documents.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", compute, "words array<bigint>", keep=["key"])
+    # The numbers are fixed by the checkpoint, so that every part of a row's score finds it again.
+    rows = split.select(F.monotonically_increasing_id().alias("row"), "key", "words").checkpoint()
+    end = F.lit(int(END)).cast("bigint")
+    follow = F.explode(F.arrays_zip(F.concat(F.array(end), F.slice("words", 1, F.size("words") - 1)).alias("before"), F.col("words").alias("word")))
+    found = rows.select("row", follow.alias("t")).select("row", "t.before", "t.word")
+
+    met = found.join(model.pairs, ["before", "word"]).select("row", "n", F.log10("chance").alias("score"))
+    new = (
+        found.join(model.pairs.select("before", "word"), ["before", "word"], "left_anti")
+        .join(model.contexts, "before", "left")
+        .join(model.words, "word", "left")
         .select(
-            key,
-            F.lit(0).alias("rows"),
-            F.lit(0).alias("n_tokens"),
-            F.when(n > 0, F.col("times")).otherwise(0).alias("n_known"),
-            (F.col("times") * F.log10(n + 1)).alias("base_score"),
-            (F.col("times") * F.when(n > 0, F.log10(factor * n / model.other)).otherwise(float(np.log10(model.unknown)))).alias("score"),
+            "row",
+            F.coalesce("n", F.lit(0)).alias("n"),
+            (F.log10(F.coalesce("weight", F.lit(1.0))) + F.log10(F.coalesce("chance", F.lit(float(model.unknown))))).alias("score"),
+        )
+    )
+    sums = (
+        met.unionByName(new)
+        .groupBy("row")
+        .agg(
+            F.count(F.lit(1)).alias("n_tokens"),
+            F.count_if(F.col("n") > 0).alias("n_known"),
+            F.sum(F.log10(F.col("n") + 1) - float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
+            F.sum("score").alias("score"),
         )
     )
-    parts = scored.select(key, F.lit(1).alias("rows"), "n_tokens", "n_known", "base_score", "score").unionByName(rare)
-    rows = F.sum("rows")
-    return parts.groupBy(key).agg(
-        (F.sum("n_tokens") / rows).cast("bigint").alias("n_tokens"),
-        (F.sum("n_known") / rows).cast("bigint").alias("n_known"),
-        F.lit(model.total).cast("bigint").alias("train_tokens"),
-        (F.sum("base_score") / rows).alias("base_score"),
-        (F.sum("score") / rows).alias("score"),
+    return rows.select("row", "key").join(sums, "row").select(
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(model.total).cast("bigint").alias("train_tokens"), "base_score", "score"
     )
 
 

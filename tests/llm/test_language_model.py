@@ -3,22 +3,38 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 
-from linecraft.llm import language_model
-from linecraft.llm.language_model import score_texts
+from linecraft.llm.language_model import discounts, score_texts
 
 
 def tokens(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
 
 
-@pytest.mark.parametrize(("classes", "sent"), [(1024, 500_000), (8, 500_000), (8, 30), (8, 0)])
-def test_scores(spark, monkeypatch, classes, sent):
-    """With all, some or none of the word counts sent to the tasks; the model beats word frequencies on new texts."""
-    monkeypatch.setattr(language_model, "CLASSES", classes)
-    monkeypatch.setattr(language_model, "SENT_WORDS", sent)
+def katz(texts):
+    """The chance of a word after another one, worked out from dictionaries."""
+    words = Counter(t for text in texts for t in tokens(text))
+    pairs = Counter(p for text in texts for p in zip([None, *tokens(text)], tokens(text), strict=False))
+    word_factors, pair_factors = (discounts(Counter(c.values())) for c in (words, pairs))
+    room = sum(words.values()) + 1
+    single = {w: n * word_factors[min(n, 6)] / room for w, n in words.items()}
+    unknown = 1 - sum(single.values())
+
+    def chance(before, word):
+        after = {w: n for (v, w), n in pairs.items() if v == before}
+        if not after:
+            return single.get(word, unknown)
+        size = sum(after.values()) + (min(after.values()) > 5)
+        kept = {w: n * pair_factors[min(n, 6)] / size for w, n in after.items()}
+        if word in kept:
+            return kept[word]
+        return single.get(word, unknown) * (1 - sum(kept.values())) / (1 - sum(single[w] for w in after))
+
+    return words, chance
+
+
+def make_texts():
     rng = random.Random(2)
     word = lambda: rng.choice("abcdeF") * min(int(rng.expovariate(0.5)) + 1, 9) + rng.choice(["", "", "x", str(rng.randrange(60))])
     after = {c: word() for c in "abcdeF"}
@@ -30,34 +46,41 @@ def test_scores(spark, monkeypatch, classes, sent):
             found.append(after[found[-1][0]] if rng.random() < 0.5 else word())
         return " ".join(found)
 
-    rows = [(k, make(rng.randrange(60))) for k in range(150)] + [(200, None), (201, ""), (202, "A a")]
+    return [(k, make(rng.randrange(60))) for k in range(150)] + [(200, None), (201, ""), (202, "A a")]
+
+
+def test_scores(spark):
+    """Every pair of words counts, however rare; the model beats word frequencies on new texts."""
+    rows = make_texts()
     train = rows[:100] + [(300, None)]
-    df = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string").selectExpr("*", "0 AS rare", "1 AS score")
+    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 AS row", "1 AS score")
     found = {r.doc_id: r for r in score_texts(df, spark.createDataFrame(train, "doc_id long, text string")).collect()}
     assert len(found) == len(rows)
-    counts = Counter(t for _, text in train for t in tokens(text))
+    counts, chance = katz([text for _, text in train])
     total = sum(counts.values())
     for key, text in rows:
         own, row = tokens(text), found[key]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in counts for t in own), total)
         assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
+        assert row.score == pytest.approx(sum(math.log10(chance(v, w)) for v, w in zip([None, *own], own, strict=False)))
     held = range(100, 150)
     assert sum(found[k].score for k in held) > sum(found[k].base_score for k in held)
 
 
-@pytest.mark.parametrize("classes", [4, 50])
-def test_chances_sum_to_one(spark, monkeypatch, classes):
-    """Over every word that can follow, and the one that stands for all new words."""
-    monkeypatch.setattr(language_model, "CLASSES", classes)
-    text = "a b a c a b d e f a a b g g h a b c d a i j k k l l"
-    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
-    words = [*sorted(set(text.split())), "new"]
-    probes = [(0, "a"), *[(k + 1, f"a {w}") for k, w in enumerate(words)]]
-    model = language_model.train(df, language_model.word_counts(df, "text"), "text")
-    assert np.allclose((10**model.follow).sum(axis=1), 1)
-    inner = model.factors[np.minimum(model.counts, 6)] * model.counts / model.other
-    assert inner[model.classes == 0].sum() + model.unknown == pytest.approx(1)
-    assert all(r.score < 0 for r in score_texts(spark.createDataFrame(probes, "doc_id long, text string"), df).collect())
+def test_chances_sum_to_one():
+    """Over every word that can follow, and one that stands for all new words; the scores above equal these chances."""
+    for texts in (["a b a c a b d e f a a b g g h a b c d a i j k k l l"], [t for _, t in make_texts()], ["a b"] * 9):
+        words, chance = katz(texts)
+        assert all(sum(chance(v, w) for w in [*words, "new"]) == pytest.approx(1) for v in [*words, "new"])
+
+
+def test_rare_words_have_a_context(spark):
+    """Two words that are rarer than thousands of others are still scored as the pair they form."""
+    common = " ".join(f"w{k} w{k}" for k in range(3000))
+    train = spark.createDataFrame([(1, common), (2, "left right"), (3, "up down")], "doc_id long, text string")
+    probes = spark.createDataFrame([(1, "left right"), (2, "left down")], "doc_id long, text string")
+    known, mixed = (r.score for r in score_texts(probes, train).orderBy("doc_id").collect())
+    assert known > mixed + 2
 
 
 def test_empty_tables(spark):
