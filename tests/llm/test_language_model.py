@@ -83,6 +83,14 @@ def test_rare_words_have_a_context(spark):
     assert known > mixed + 2
 
 
+def test_every_row_has_its_own_score(spark):
+    """Rows without a key, and different texts under one key, stay apart."""
+    rows = [(None, "a b c"), (None, "a"), (1, "b"), (1, "b a b a"), (1, "b")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = score_texts(df, df).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 2), (0, 4), (1, 2), (1, 2), (1, 5)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
