@@ -10,6 +10,7 @@ content nodes, and all of its blocks are returned.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -38,6 +39,8 @@ _NOISE_NAME = re.compile(
     r"menu|footer|masthead|toolbar|pagination|complementary|contentinfo|search|login)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names of what readers wrote, which can be longer than the article itself.
+_REPLIES_NAME = re.compile(r"(?:^|\s)(?:comments?|replies|respond|disqus)(?=$|[\s_-])", re.IGNORECASE)
 #: Tags that a new tag of the given kind closes when they are still open.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPE = frozenset("article aside blockquote body div footer form header html main nav section table td th".split())
@@ -47,10 +50,13 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟।]")
 
 
 class _Block:
-    """Text without a block border inside, with the elements around it."""
+    """Text without a block border inside, with the elements around it.
 
-    def __init__(self, elements: tuple[tuple[int, str], ...], noise: bool) -> None:
-        self.elements, self.noise, self.parts = elements, noise, []
+    ``named`` has the numbers of those whose names speak of noise, and ``holders`` the ones among them with an article around the text.
+    """
+
+    def __init__(self, elements: tuple[tuple[int, str], ...], noise: bool, named: list[int], holders: list[int] | None) -> None:
+        self.elements, self.noise, self.named, self.holders, self.parts = elements, noise, named, holders, []
 
     @property
     def text(self) -> str:
@@ -66,13 +72,15 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[int, str, bool]] = []  # number, tag, whether it or an outer element is noise
+        self.open: list[tuple[int, str, bool]] = []  # number, tag, whether it or an outer element is noise by its tag
+        self.named: set[int] = set()  # elements whose names speak of noise
+        self.replies: set[int] = set()
         self.count = 0
         self.blocks: list[_Block] = []
         self.current: _Block | None = None
 
     def _close(self, at: int) -> None:
-        if any(tag in _BLOCK or noise for _, tag, noise in self.open[at:]):
+        if any(tag in _BLOCK or noise or number in self.named for number, tag, noise in self.open[at:]):
             self.current = None
         del self.open[at:]
 
@@ -99,9 +107,13 @@ class _Page(HTMLParser):
         outer = bool(self.open) and self.open[-1][2]
         inside_article = any(t in ("article", "main") for _, t, _ in self.open)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        named = tag not in ("html", "body", "article", "main") and bool(_NOISE_NAME.search(names))
-        noise = outer or tag in _NOISE or named or (tag == "header" and not inside_article)
-        if noise and not outer:
+        named = tag not in ("html", "body") and bool(_NOISE_NAME.search(names))
+        noise = outer or tag in _NOISE or (tag == "header" and not inside_article)
+        if named:
+            self.named.add(self.count)
+            if _REPLIES_NAME.search(names):
+                self.replies.add(self.count)
+        if named or (noise and not outer):
             self.current = None
         self.open.append((self.count, tag, noise))
 
@@ -119,11 +131,41 @@ class _Page(HTMLParser):
             # The path ends at the block; bold or linked words inside it belong to the same node.
             inner = max((k for k, (_, tag, _) in enumerate(self.open) if tag in _BLOCK), default=-1)
             elements = tuple((number, tag) for number, tag, _ in self.open[: inner + 1])
-            self.current = _Block(elements, bool(self.open) and self.open[-1][2])
+            article = max((k for k, (number, tag, _) in enumerate(self.open) if tag in ("article", "main") and number not in self.named), default=-1)
+            named = [number for number, tag, _ in self.open if number in self.named and tag not in ("article", "main")]
+            holders = [number for number in named if number < self.open[article][0]] if article >= 0 else None
+            self.current = _Block(elements, bool(self.open) and self.open[-1][2], named, holders)
             self.blocks.append(self.current)
         self.current.parts.append(data)
 
 
+def without_noise(page: _Page) -> list[_Block]:
+    """The blocks outside menus, forms, sidebars and the like.
+
+    A layout can be named after its sidebar.  So a name does not rule out an element with most of the page's
+    punctuation that also holds most of its text or of what stands in articles.  Readers' comments, which can be
+    longer than the article, count only where an article is around them, and where an article stands outside all
+    such elements, text alone spares none.
+    """
+    blocks = [b for b in page.blocks if not b.noise and b.text]
+    if not any(b.named for b in blocks):
+        return blocks
+    length, marks, articles = Counter(), Counter(), Counter()
+    for block in blocks:
+        text = block.text
+        reply = not block.holders and not page.replies.isdisjoint(block.named)
+        for number in block.named if reply else (0, *block.named):  # 0: the whole page
+            length[number] += len(text)
+            marks[number] += len(_PUNCTUATION.findall(text))
+        if block.holders is not None:
+            for number in (0, *block.holders):
+                articles[number] += len(text)
+    free = any(b.holders is not None and not b.named for b in blocks)
+    most = lambda counts, number: 2 * counts[number] > counts[0]
+    spared = {n for n in length if (most(articles, n) or (not free and n not in page.replies and most(length, n))) and (most(marks, n) or not marks[0])}
+    return [b for b in blocks if spared.issuperset(b.named)]
+
+
 def _smooth(values: np.ndarray) -> np.ndarray:
     """Each value with its neighbours on the page, weighted 1, 2, 1."""
     padded = np.pad(values, 1, mode="edge")
@@ -162,7 +204,7 @@ def main_text(html: str | None, threshold: float = 0.3) -> str:
     page = _Page()
     page.feed(_CUT_TAG.sub("", html or ""))
     page.close()
-    blocks = [b for b in page.blocks if not b.noise and b.text]
+    blocks = without_noise(page)
     return "\n\n".join(b.text for b in content_blocks(blocks, threshold)) if blocks else ""
 
 
