@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -45,14 +46,27 @@ _BANK_WORDS = re.compile(r"\b(?:iban|bank|account|konto|compte|cuenta)", re.IGNO
 _ID_WORDS = re.compile(r"\b(?:ssn|social security|national id|tax id)", re.IGNORECASE)
 
 PROPOSALS = (
+    # Before cards, as part of an account number can look like one.
+    Proposal("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), 0.3, _BANK_WORDS),
     # A card or phone number that stands directly beside other digits, which the fixed rules read as one.
     Proposal("card", re.compile(r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"), 0.3, _CARD_WORDS),
     Proposal("phone", re.compile(r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"), 0.7, _PHONE_WORDS),
     Proposal("phone", re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"), 0.4, _PHONE_WORDS),
-    Proposal("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), 0.3, _BANK_WORDS),
     Proposal("national_id", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), 0.4, _ID_WORDS),
 )
 
+#: How many letters and digits an account number has, by its country.
+ACCOUNT_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 
 def luhn(digits: str) -> bool:
     """Whether a number's last digit is its Luhn check digit."""
@@ -98,12 +112,29 @@ def fixed_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     }
 
 
+def _accounts(pattern: re.Pattern[str], text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass their checksum, without the words and numbers that follow them."""
+    at = 0
+    while match := pattern.search(text, at):
+        start, end = match.span()
+        places = [k for k in range(start, end) if text[k] != " "]
+        size = ACCOUNT_SIZES.get(match[0][:2], len(places))
+        if size < len(places):
+            end = places[size - 1] + 1
+        if (end == match.end() or text[end] == " ") and mod97(text[start:end].replace(" ", "")):
+            yield start, end
+            at = end
+        else:
+            # What looked like the rest of this number may hold another one.
+            at = start + 4
+
+
 def _confirmed(kind: str, match: str) -> float:
     """What the checksum adds to the score: a failed one rules the span out."""
     if kind == "card":
         return 0.5 if luhn(_digits(match)) else -1.0
     if kind == "iban":
-        return 0.6 if mod97(match.replace(" ", "")) else -1.0
+        return 0.6  # only numbers that pass are proposed
     return 0.0
 
 
@@ -113,9 +144,8 @@ def find_spans(text: str) -> list[tuple[str, int, int, float, bool]]:
     found = [(kind, start, end, 1.0, True) for kind, spans in fixed.items() for start, end in spans]
     taken = sorted((start, end) for _, start, end, *_ in found)
     for kind, pattern, prior, words in PROPOSALS:
-        for match in pattern.finditer(text):
-            start, end = match.span()
-            score = prior + _confirmed(kind, match[0])
+        for start, end in _accounts(pattern, text) if kind == "iban" else (m.span() for m in pattern.finditer(text)):
+            score = prior + _confirmed(kind, text[start:end])
             if score < 0:
                 continue
             if words.search(text, max(0, start - CONTEXT), start) or words.search(text, end, end + CONTEXT):

@@ -35,8 +35,18 @@ def test_added_spans_need_a_checksum_or_context():
     assert kinds("part 269 555 3296 or 123-45-6789") == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    accounts = lambda text: [text[a:b] for kind, a, b, *_ in find_spans(text) if kind == "iban"]
+    spain, austria = "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201"
+    assert accounts(f"{spain} BIC CAIXESBB") == [spain]
+    assert accounts(f"{austria} 2024 EUR") == [austria]
+    assert accounts(f"{spain} {austria} {spain.replace(' ', '')} BANK") == [spain, austria, spain.replace(" ", "")]
+    assert accounts(f"AB12 CDEF {austria}") == [austria]
+    assert accounts(f"{spain}9 BIC") == accounts("ES92 2100 0418 4502 0005 1332 BIC") == []
+
+
 def test_long_runs_take_linear_time():
-    for run in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "+1" + " " * 300_000, "a@" * 150_000):
+    for run in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "+1" + " " * 300_000, "a@" * 150_000, "ES91 " * 60_000):
         find_spans(run)
 
 
