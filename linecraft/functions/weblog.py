@@ -15,16 +15,32 @@ from pyspark.sql import functions as F
 # status and size.
 LOG_GRAMMAR = r'(\S+) (\S+) (\S+) \[(.+)\] "([A-Z]*) *(\S+) *(.*)" (\d+) (\S+)'
 
-# The same grammar as searched on the JVM.  (?d) makes only "\n" a line
-# terminator for ".".  (?<!\S) lets a match start only where a run of
-# non-whitespace starts: the host must run up to the next space, so every start
-# inside one run succeeds or fails together, and skipping them changes no
-# match while keeping the search linear on long lines of junk.
-#
-# The lookahead asks for the closing quote, status and size before the request
-# is taken apart.  It holds exactly when the rest can match, and without it a long
-# request that is cut off would be split in every possible way.
-LOG_LINE_PATTERN = r"(?d)(?<!\S)" + LOG_GRAMMAR.replace(r'\] "', r'\] "(?= *\S.*" \d+ \S)')
+# What the grammar captures, in group order: seven texts that the first search
+# finds, the fourth of which (from the time to the request's end) a second one splits.
+LINE_FIELDS = ["host", "remote_identity", "local_identity", "time_and_request", "status_text", "referrer", "size_text"]
+REQUEST_FIELDS = ["time_text", "method", "endpoint", "protocol"]
+
+# The first search, as the JVM runs it; its time grows with the length of the line, whatever it holds.
+# (?d) makes only "\n" a line terminator for ".".  The pieces, in order:
+# 1. skip to where some text between two "\n" begins, or the line;
+# 2. take the first place in it where host, identity, user and "[" follow each other.  The group
+#    is atomic: if the rest does not fit behind the first such place, it fits behind none;
+# 3. ask for a request and, after its first character, for a closing quote with status and size.
+#    Only the first possible request is tried, since a later one leaves less room for the rest;
+# 4. run to the last closing quote with status and size.
+# A referrer in quotes may follow the size, as in the Combined Log Format.
+_LINE_PATTERN = (
+    r"(?d)^(?s:.*?)(?<![^\n])"
+    r"(?>.*?(?<!\S)(\S++) (\S++) (\S++) \[)"
+    r'(?=(?>.+?\] " *+\S).*" \d+ \S)'
+    r'(.+)" (\d+) (\S+)(?: "([^"\n]*)")?(?s:.*)'
+)
+# No field can hold a "\n", so splitting on it recovers the fields exactly.  The size comes last: it is never empty.
+_LINE_REPLACEMENT = "$1\n$2\n$3\n$4\n$5\n$7\n$6"
+
+# The second search: the time runs to the last "] " that a request follows.
+_REQUEST_PATTERN = r'(?d)^(.+)\] "([A-Z]*) *(\S+) *(.*)$'
+_REQUEST_REPLACEMENT = "$1\n$2\n$3\n$4"
 
 # Log time: dd/Mon/yyyy:HH:mm:ss, a space, then a five-character offset.
 LOG_TIME_PATTERN = r"(\d{2})/(\w{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) (\S{5})"
@@ -35,41 +51,16 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "
 # A response size is "-" (nothing sent) or a plain decimal number.
 SIZE_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Fields captured by LOG_GRAMMAR, in group order.
-LOG_FIELDS = [
-    "host",
-    "remote_identity",
-    "local_identity",
-    "time_text",
-    "method",
-    "endpoint",
-    "protocol",
-    "status_text",
-    "size_text",
-]
-
-# One search that rewrites a matching line into its nine fields joined by "\n".
-# No field can hold a "\n" (neither \S nor "." under (?d) matches it), so
-# splitting on it recovers the fields exactly.  The lazy prefix finds the
-# leftmost match, as a plain search does; the suffix swallows the rest.
-_FIELDS_PATTERN = r"^(?s:.*?)" + LOG_LINE_PATTERN + r"(?s:.*)"
-_FIELDS_REPLACEMENT = "\n".join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
-
-
-def matches_log_grammar(line: Column) -> Column:
-    """True when the line contains the Common Log Format pattern."""
-    return line.rlike(LOG_LINE_PATTERN)
-
 
 def searched_log_line(line: Column) -> Column:
-    """The result of one grammar search over ``line`` (see ``log_fields_of``).
+    """The result of one grammar search over ``line`` (see ``log_line_fields``).
 
     A "\n" is appended before the search.  No field can contain it, so it
     never changes the match; a matching line comes back as its fields (the
     last one, the size, is never empty), and a line that does not match
     comes back unchanged, still ending in the "\n".
     """
-    return F.regexp_replace(F.concat(line, F.lit("\n")), _FIELDS_PATTERN, _FIELDS_REPLACEMENT)
+    return F.regexp_replace(F.concat(line, F.lit("\n")), _LINE_PATTERN, _LINE_REPLACEMENT)
 
 
 def log_line_matched(searched: Column) -> Column:
@@ -77,22 +68,14 @@ def log_line_matched(searched: Column) -> Column:
     return ~searched.endswith("\n")
 
 
-def log_fields_of(searched: Column) -> Column:
-    """The nine captured fields, as an array, of a searched line that matched."""
+def log_line_fields(searched: Column) -> Column:
+    """``LINE_FIELDS`` as an array, of a searched line that matched."""
     return F.split(searched, "\n", -1)
 
 
-def log_fields(line: Column) -> Column:
-    """The nine captured fields of a line as an array, from a single regex search.
-
-    Only meaningful where ``matches_log_grammar`` holds.
-    """
-    return log_fields_of(searched_log_line(line))
-
-
-def log_field(line: Column, field: str) -> Column:
-    """Text of one captured field of the log grammar ('' when the line does not match)."""
-    return F.regexp_extract(line, LOG_LINE_PATTERN, LOG_FIELDS.index(field) + 1)
+def log_request_fields(time_and_request: Column) -> Column:
+    """``REQUEST_FIELDS`` as an array, of that field of a line that matched."""
+    return F.split(F.regexp_replace(time_and_request, _REQUEST_PATTERN, _REQUEST_REPLACEMENT), "\n", -1)
 
 
 def parse_status(status_text: Column) -> Column:
@@ -112,14 +95,14 @@ def parse_size(size_text: Column) -> Column:
 
 
 _TIME_FIELDS_PATTERN = r"^(?s:.*?)" + LOG_TIME_PATTERN + r"(?s:.*)"
-_TIME_FIELDS_REPLACEMENT = "$3-$2-$1-$4-$5-$6"
+_TIME_FIELDS_REPLACEMENT = "$3-$2-$1-$4-$5-$6-$7"
 
 
 def searched_log_time(text: Column) -> Column:
-    """One search of the time pattern: ``yyyy-Mon-dd-HH-mm-ss`` when it matches.
+    """One search of the time pattern: ``yyyy-Mon-dd-HH-mm-ss-offset`` when it matches.
 
     As for log lines, a "\n" is appended first: a match never ends in it
-    (the parts are digits and letters) and a miss always does.
+    (the offset is never blank) and a miss always does.
     """
     return F.regexp_replace(F.concat(text, F.lit("\n")), _TIME_FIELDS_PATTERN, _TIME_FIELDS_REPLACEMENT)
 
@@ -128,12 +111,15 @@ def log_time_matched(searched: Column) -> Column:
     return ~searched.endswith("\n")
 
 
-def log_time_parts(text: Column) -> Column:
-    """``[year, month name, day, hour, minute, second]`` of the first log timestamp in ``text``, one search.
+def log_time_parts(searched: Column) -> Column:
+    """``[year, month name, day, hour, minute, second, offset]`` of a searched time that matched."""
+    return F.split(searched, "-", 7)
 
-    Only meaningful where ``text`` matches ``LOG_TIME_PATTERN``.
-    """
-    return F.split(searched_log_time(text), "-", -1)
+
+def offset_minutes(offset: Column) -> Column:
+    """Minutes east of UTC of an offset such as ``+0530`` (``hhmm``, as written); NULL if it has another form."""
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 4, 2).try_cast("int")
+    return F.when(offset.rlike(r"^[+-][0-9]{4}\z"), F.when(offset.startswith("-"), -minutes).otherwise(minutes))
 
 
 def time_from_parts(parts: Column, matched: Column) -> Column:
@@ -161,4 +147,4 @@ def parse_log_time(text: Column) -> Column:
     missing match all give NULL.  The session time zone plays no part.
     """
     searched = searched_log_time(text)
-    return time_from_parts(F.split(searched, "-", -1), log_time_matched(searched))
+    return time_from_parts(log_time_parts(searched), log_time_matched(searched))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linecraft.functions.weblog import MONTH_ABBREVIATIONS
+
 # A weekly row starts with yyyy-MM-dd and six comma-prefixed digit fields;
 # anything after the sixth field's digits is ignored.
 WEEKLY_LINE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}),(\d*),(\d*),(\d*),(\d*),(\d*),(\d*)"
@@ -12,15 +14,6 @@ WEEKLY_LINE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}),(\d*),(\d*),(\d*),(\d*),(\d*),(
 # The six count columns, in file order: the national count then five regions.
 SERIES_COLUMNS = ["arg", "bsas", "caba", "mdza", "stafe", "cba"]
 
-# English month abbreviations, January first.
-MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-
-
-def weekly_group(line: Column, i: int) -> Column:
-    """Text of capture group ``i`` of the weekly grammar ('' when the line does not match)."""
-    return F.regexp_extract(line, WEEKLY_LINE_PATTERN, i)
-
-
 _FIELDS_PATTERN = WEEKLY_LINE_PATTERN + r"(?s:.*)"
 _FIELDS_REPLACEMENT = ",".join(f"${i}" for i in range(1, 10))
 
@@ -45,11 +38,6 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     return F.when(y >= 1, F.try_to_date(F.format_string("%04d-%02d-%02d", y, m, d), "yyyy-MM-dd"))
 
 
-def weekly_date(line: Column) -> Column:
-    """Calendar date at the start of a weekly line; NULL for an impossible date."""
-    return date_from_parts(weekly_group(line, 1), weekly_group(line, 2), weekly_group(line, 3))
-
-
 def month_name(month: Column) -> Column:
     """English three-letter name of a month number 1..12."""
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month.cast("int"))
+    return F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), month.cast("int"))

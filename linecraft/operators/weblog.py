@@ -16,10 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions.weblog import (
-    LOG_FIELDS,
-    log_fields_of,
+    LINE_FIELDS,
+    REQUEST_FIELDS,
+    log_line_fields,
     log_line_matched,
+    log_request_fields,
     log_time_matched,
+    log_time_parts,
+    offset_minutes,
     searched_log_line,
     searched_log_time,
     time_from_parts,
@@ -27,6 +31,7 @@ from linecraft.functions.weblog import (
     parse_status,
 )
 from linecraft.operators.common import approx_distinct, approx_quantiles, count_by, drop_copies, share_within, top_k, top_k_per_group
+from linecraft.operators.numbering import number_rows
 
 # Columns of a typed request record, in order.
 RECORD_COLUMNS = [
@@ -41,10 +46,17 @@ RECORD_COLUMNS = [
     "size",
 ]
 
+# Columns that ``parse_access_log`` adds only where they are asked for: the
+# minutes that the written time is ahead of UTC (NULL where the offset is not
+# ``+hhmm`` or ``-hhmm``), and the page that the visitor came from (NULL where the line names none).
+OPTIONAL_COLUMNS = ["offset_minutes", "referrer"]
+
 LINE_KEY = ["file_name", "pos"]
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line", parse_time: bool = True) -> DataFrame:
+def parse_access_log(
+    lines: DataFrame, line_col: str = "line", parse_time: bool = True, also: Sequence[str] = ()
+) -> DataFrame:
     """Parse log lines into typed records plus an ``is_valid`` flag.
 
     Every input column is kept.  A line is valid when it contains the log
@@ -54,10 +66,11 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", parse_time: bool
 
     With ``parse_time=False`` the ``time`` column is left out and its pattern
     never searched, for callers that do not need it (a generator's output is
-    never pruned, so this has to be decided up front).
+    never pruned, so this has to be decided up front).  ``also`` names
+    ``OPTIONAL_COLUMNS`` to add; ``offset_minutes`` needs the time.
 
-    The grammar is searched once per line for all nine fields, and the time
-    pattern once per time text.  Both searches run in ``inline`` generators:
+    The grammar is searched once per line for all fields, and the time
+    pattern once per time text.  The searches run in ``inline`` generators:
     a filter on the typed columns (such as ``is_valid``) cannot be pushed
     below a generator's output, so the searches are never repeated inside a
     pushed-down filter or in every column derived from them.
@@ -66,45 +79,41 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", parse_time: bool
         # Columns made by a generator are computed exactly once per row.
         return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
-    searched = once(lines, _line=searched_log_line(F.col(line_col)))
-    split = once(
-        searched,
-        _matched=log_line_matched(F.col("_line")),
-        _fields=log_fields_of(F.col("_line")),
-    )
-    if parse_time:
-        time_text = F.get(F.col("_fields"), LOG_FIELDS.index("time_text"))
-        timed = once(split, _time=searched_log_time(time_text))
-        timed = timed.select(
-            "*",
-            (F.col("_matched") & log_time_matched(F.col("_time"))).alias("_time_matched"),
-            F.split(F.col("_time"), "-", -1).alias("_time_parts"),
-        )
-    else:
-        timed = split
-
-    def field(name: str):
-        return F.get(F.col("_fields"), LOG_FIELDS.index(name))
+    def field(name: str) -> Column:
+        if name in REQUEST_FIELDS:
+            return F.get(F.col("_request"), REQUEST_FIELDS.index(name))
+        return F.get(F.col("_fields"), LINE_FIELDS.index(name))
 
-    status = parse_status(field("status_text"))
-    size = parse_size(field("size_text"))
-    is_valid = F.coalesce(F.col("_matched") & status.isNotNull() & size.isNotNull(), F.lit(False))
+    searched = once(lines, _line=searched_log_line(F.col(line_col)))
+    found = once(searched, _matched=log_line_matched(F.col("_line")), _fields=log_line_fields(F.col("_line")))
+    typed = once(found, _status=parse_status(field("status_text")), _size=parse_size(field("size_text")))
+    is_valid = F.coalesce(F.col("_matched") & F.col("_status").isNotNull() & F.col("_size").isNotNull(), F.lit(False))
 
-    def keep(c):
+    def keep(c: Column) -> Column:
         return F.when(is_valid, c)
 
+    records = once(typed, _request=keep(log_request_fields(field("time_and_request"))))
+    if parse_time:
+        records = once(records, _time_text=searched_log_time(field("time_text")))
+        records = once(records, _has_time=log_time_matched(F.col("_time_text")), _parts=log_time_parts(F.col("_time_text")))
+        records = once(records, _time=time_from_parts(F.col("_parts"), F.col("_has_time")))
+
     parsed = {
         "host": keep(field("host")),
         "remote_identity": keep(field("remote_identity")),
         "local_identity": keep(field("local_identity")),
-        "time": keep(time_from_parts(F.col("_time_parts"), F.col("_time_matched"))) if parse_time else None,
-        "method": keep(field("method")),
-        "endpoint": keep(field("endpoint")),
-        "protocol": keep(field("protocol")),
-        "status_code": keep(status),
-        "size": keep(size),
+        "time": F.col("_time") if parse_time else None,
+        "method": field("method"),
+        "endpoint": field("endpoint"),
+        "protocol": field("protocol"),
+        "status_code": keep(F.col("_status")),
+        "size": keep(F.col("_size")),
     }
-    return timed.select(
+    if "offset_minutes" in also:
+        parsed["offset_minutes"] = F.when(F.col("_has_time"), offset_minutes(F.get(F.col("_parts"), 6)))
+    if "referrer" in also:
+        parsed["referrer"] = keep(F.nullif(field("referrer"), F.lit("")))
+    return records.select(
         *[F.col(c) for c in lines.columns],
         *[c.alias(name) for name, c in parsed.items() if c is not None],
         is_valid.alias("is_valid"),
@@ -125,9 +134,12 @@ def valid_records(lines: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, dis
     de-duplicating shuffle, so the shuffle is much narrower than the raw
     lines.  Reports whose answer cannot change when a copy is counted twice
     (distinct hosts, distinct endpoints) pass ``distinct_lines=False`` and
-    skip that shuffle altogether.
+    skip that shuffle altogether.  ``columns`` may name ``OPTIONAL_COLUMNS``
+    and columns of ``lines``.
     """
-    records = valid_log_records(parse_access_log(lines, parse_time="time" in columns)).select(*LINE_KEY, *columns)
+    also = [c for c in columns if c in OPTIONAL_COLUMNS]
+    parsed = parse_access_log(lines, parse_time="time" in columns, also=also)
+    records = valid_log_records(parsed).select(*dict.fromkeys([*LINE_KEY, *columns]))
     return drop_copies(records, LINE_KEY) if distinct_lines else records
 
 
@@ -468,3 +480,18 @@ def log_file_quality(lines: DataFrame) -> DataFrame:
         (F.count(F.lit(1)) - F.sum("valid")).cast("bigint").alias("rejected"),
         F.sum("null_time").cast("bigint").alias("null_time"),
     )
+
+
+def merge_by_utc_day(records: DataFrame) -> DataFrame:
+    """Number requests from 1 within each UTC date, in true time order across servers.
+
+    ``records`` holds ``file_name, pos, time, offset_minutes`` and the raw ``line``; those whose
+    time or offset could not be read are left out.  Equal times go by file name, then position.
+    The requests of one day are sorted by many tasks.
+    """
+    utc_time = F.col("time") - F.make_dt_interval(mins=F.col("offset_minutes"))
+    placed = records.where(F.col("time").isNotNull() & F.col("offset_minutes").isNotNull()).select(
+        F.to_date(utc_time).alias("utc_date"), utc_time.alias("utc_time"), *LINE_KEY, "line"
+    )
+    numbered = number_rows(placed, ["utc_time", *LINE_KEY], "n", within="utc_date")
+    return numbered.select("utc_date", "n", "utc_time", *LINE_KEY, "line")
