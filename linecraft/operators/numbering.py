@@ -24,9 +24,14 @@ def number_rows(
     order: Sequence[str],
     name: str = "n",
     distinct_keys: bool = False,
+    within: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..N following ``order`` (ascending), with no gaps or restarts.
 
+    With ``within`` the numbers start again at 1 for each value of that column, which
+    must never decrease along ``order`` (such as the date of the time that comes first in it)
+    and never be NULL.  A value with very many rows is still spread over many tasks.
+
     ``order`` must be a unique key of ``df`` (or of its distinct rows when
     ``distinct_keys`` is set, which drops exact copies of rows first).  The tagged rows are checkpointed to
     the session's reliable checkpoint folder, so both passes over them see the
@@ -45,9 +50,10 @@ def number_rows(
         .checkpoint(eager=True)
         .withColumn("_part", F.shiftright("_row_id", _POSITION_BITS))
     )
-    per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    row_number = F.col("_offset") + F.col("_row_id").bitwiseAND(F.lit(_POSITION_MASK)) + F.lit(1)
-    return numbered.select(row_number.cast("bigint").alias(name), *df.columns)
+    groups = ["_part"] if within is None else ["_part", within]
+    position = F.col("_row_id").bitwiseAND(F.lit(_POSITION_MASK))
+    per_part = tagged.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rows"), F.min(position).alias("_first"))
+    before = Window.partitionBy(*groups[1:]).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")
+    numbered = tagged.join(F.broadcast(per_part.select(*groups, offset.alias("_offset"))), groups)
+    return numbered.select((F.col("_offset") + position + F.lit(1)).cast("bigint").alias(name), *df.columns)

@@ -8,9 +8,13 @@ needs are extracted and shuffled.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linecraft.operators import navigation
 from linecraft.operators import weblog as ops
 from linecraft.operators.common import drop_copies
+from linecraft.operators.log_summary import summary_reports
+from linecraft.session import fresh_work_dir
 from linecraft.sources import read_table, require_absent
 
 PARSED_COLUMNS = ["file_name", "pos", "line", *ops.RECORD_COLUMNS, "is_valid"]
@@ -51,6 +55,53 @@ def ingest_access_log(spark: SparkSession, folder: str, target: str, quarantine:
     return spark.createDataFrame([counts], "valid bigint, rejected bigint")
 
 
+def access_log_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The fourteen summary reports of the log in one table (see ``summary_reports``).
+
+    The log is parsed once, in the run that writes it to ``output`` (default: a new folder under the
+    session's checkpoint folder): valid records go to its part ``outcome=valid``, the raw text of
+    rejected lines to ``outcome=rejected``.  The reports are made from the records written there, and
+    ``reports_of_written_log`` gives the same ones again later.
+    """
+    target = output or fresh_work_dir(spark, "access-log")
+    require_absent(spark, target)
+    outcome = F.when(F.col("is_valid"), "valid").otherwise("rejected")
+    # A valid record stands for its line; only rejected lines are kept as they came.
+    parsed = access_log_parse(spark, folder).select(
+        *ops.LINE_KEY, F.when(~F.col("is_valid"), F.col("line")).alias("line"), *ops.RECORD_COLUMNS, outcome.alias("outcome")
+    )
+    parsed.write.mode("errorifexists").partitionBy("outcome").parquet(target)
+    return reports_of_written_log(spark, target)
+
+
+def reports_of_written_log(spark: SparkSession, written: str) -> DataFrame:
+    """The summary reports of a log that ``access_log_reports`` has written."""
+    return summary_reports(spark.read.parquet(written).where("outcome = 'valid'"))
+
+
+def merged_daily_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The logs of all servers as one log per UTC day, in true time order.
+
+    With ``output`` the raw lines are also written there as text: a folder ``utc_date=...`` for each
+    day, whose part files hold its lines in order when read by name.
+    """
+    merged = ops.merge_by_utc_day(_records(spark, folder, "line", "time", "offset_minutes"))
+    if output is not None:
+        ordered = merged.sortWithinPartitions("utc_date", "n")
+        ordered.select("utc_date", "line").write.mode("errorifexists").partitionBy("utc_date").text(output)
+    return merged
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often visitors go from one page straight to the next, within 30 minutes."""
+    return navigation.page_transitions(_records(spark, folder, "host", "time", "endpoint"))
+
+
+def broken_link_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that link to missing ones, from the referrers of 404 responses."""
+    return navigation.broken_link_sources(_records(spark, folder, "status_code", "endpoint", "time", "referrer"))
+
+
 def not_found_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """404 responses per day of the month (the headline log job)."""
     return ops.daily_not_found(_records(spark, folder, "time", "status_code"))

@@ -191,3 +191,55 @@ numbered AS (
 SELECT host, CAST(session_no AS BIGINT) AS session_no, min(time) AS session_start, max(time) AS session_end,
        count(*) AS requests
 FROM numbered GROUP BY host, session_no"""
+
+# Each summary report with its key and its measure (NULL: a list without one).
+_SUMMARIES = [
+    ("status_distribution", STATUS_DISTRIBUTION_SQL, "status_code", "n"),
+    ("frequent_hosts", FREQUENT_HOSTS_SQL, "host", "NULL"),
+    ("endpoint_hits", ENDPOINT_HITS_SQL, "endpoint", "n"),
+    ("top_endpoints", TOP_ENDPOINTS_SQL, "endpoint", "n"),
+    ("top_error_endpoints", TOP_ERROR_ENDPOINTS_SQL, "endpoint", "n"),
+    ("unique_host_count", UNIQUE_HOST_COUNT_SQL, "'unique_hosts'", "unique_hosts"),
+    ("daily_unique_hosts", DAILY_UNIQUE_HOSTS_SQL, "day", "unique_hosts"),
+    ("daily_requests", DAILY_REQUESTS_SQL, "day", "requests"),
+    ("daily_requests_per_host", DAILY_REQUESTS_PER_HOST_SQL, "day", "requests_per_host"),
+    ("not_found_endpoints", NOT_FOUND_ENDPOINTS_SQL, "endpoint", "NULL"),
+    ("top_not_found_endpoints", TOP_NOT_FOUND_ENDPOINTS_SQL, "endpoint", "n"),
+    ("top_not_found_hosts", TOP_NOT_FOUND_HOSTS_SQL, "host", "n"),
+    ("not_found_daily_report", NOT_FOUND_DAILY_SQL, "day", "n"),
+]
+
+ACCESS_LOG_REPORTS_SQL = f"""
+SELECT 'content_size_stats' AS report, item, value
+FROM ({CONTENT_SIZE_STATS_SQL}) UNPIVOT INCLUDE NULLS (value FOR item IN (min_size, max_size, avg_size))
+""" + "".join(
+    f"\nUNION ALL SELECT '{report}', CAST({item} AS VARCHAR), CAST({value} AS DOUBLE) FROM ({sql})"
+    for report, sql, item, value in _SUMMARIES
+)
+
+MERGED_DAILY_LOG_SQL = _VALID + f"""
+, zoned AS (
+  SELECT *, regexp_extract(regexp_extract(line, '{_LOG}', 4), '{_TIME}', 7) AS zone FROM valid WHERE time IS NOT NULL),
+utc AS (
+  SELECT *, time - to_minutes(CAST(zone[1] || '1' AS INTEGER) * (60 * CAST(zone[2:3] AS INTEGER) + CAST(zone[4:5] AS INTEGER))) AS utc_time
+  FROM zoned WHERE regexp_full_match(zone, '[+-][0-9]{{4}}'))
+SELECT CAST(utc_time AS DATE) AS utc_date,
+       row_number() OVER (PARTITION BY CAST(utc_time AS DATE) ORDER BY utc_time, file_name, pos) AS n,
+       utc_time, file_name, pos, line
+FROM utc"""
+
+PAGE_TRANSITIONS_SQL = _VALID + """
+, steps AS (
+  SELECT host, endpoint AS from_endpoint, time,
+         lead(endpoint) OVER next AS to_endpoint, lead(time) OVER next AS next_time
+  FROM valid WHERE time IS NOT NULL
+  WINDOW next AS (PARTITION BY host ORDER BY time, file_name, pos))
+SELECT from_endpoint, to_endpoint, count(*) AS n, count(DISTINCT host) AS hosts
+FROM steps WHERE next_time - time <= INTERVAL 30 MINUTES GROUP BY ALL"""
+
+_REFERRER = _LOG.replace("(", "(?:") + ' "([^"]*)"'
+
+BROKEN_LINK_SOURCES_SQL = _VALID + f"""
+SELECT referrer, endpoint, count(*) AS n, max(time) AS last_time
+FROM (SELECT *, regexp_extract(line, '{_REFERRER}', 1) AS referrer FROM valid WHERE status_code = 404)
+WHERE referrer NOT IN ('', '-') GROUP BY ALL"""
