@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.functions.weekly import SERIES_COLUMNS
+from linecraft.operators import outlook
 from linecraft.operators import weekly as ops
 from linecraft.sources import read_if_exists, read_table, require_absent
 
 PARSED_COLUMNS = ["file_name", "pos", "line", "week_start", *SERIES_COLUMNS, "is_valid"]
 UPSERT_COLUMNS = ["file_name", "week_start", "pos", *SERIES_COLUMNS]
 
-# Buckets of the merged weekly table: a merge rewrites only the buckets its
-# files hash to.
-UPSERT_BUCKETS = 16
+# A merged weekly table is made with one bucket for so many files, and with this number of buckets at least.
+FILES_PER_BUCKET = 64
+MIN_BUCKETS = 16
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,28 +88,37 @@ def weekly_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     return ops.weekly_file_quality(_parsed(spark, folder))
 
 
-def merge_weekly_records(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
+def merge_weekly_records(spark: SparkSession, updates: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
     """Merge weekly records into the Parquet table at ``table``, keyed by (file_name, week_start).
 
     The record with the largest ``pos`` wins per key, so merging the same
     rows again, or batches in any order, leaves the same table.  The table is
     partitioned into hash buckets of ``file_name``; only the buckets an update
-    touches are read, merged and overwritten (dynamic partition overwrite).
+    touches are read, merged and overwritten (dynamic partition overwrite), so a
+    batch from a few files rewrites a small part of a large table.  The number of
+    buckets is set when the table is made and kept in its folder names: ``buckets``, or
+    one for every ``FILES_PER_BUCKET`` files of the first batch.
     The merged rows are checkpointed first, which cuts their lineage to the
     old files before those are replaced.
     """
-    bucket = F.pmod(F.xxhash64("file_name"), F.lit(UPSERT_BUCKETS)).cast("int").alias("bucket")
     fresh = ops.latest_per_week(updates.select(*UPSERT_COLUMNS))
     existing = read_if_exists(spark, table)
+    first = None if existing is None else existing.select("buckets").first()
+    if first is not None:
+        buckets = first["buckets"]
+    elif buckets is None:
+        files = updates.agg(F.approx_count_distinct("file_name").alias("n")).first()["n"]
+        buckets = max(MIN_BUCKETS, files // FILES_PER_BUCKET)
+    placed = [F.lit(buckets).alias("buckets"), F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int").alias("bucket")]
     if existing is not None:
-        touched = fresh.select(bucket).distinct()
-        current = existing.join(F.broadcast(touched), "bucket", "left_semi").select(*UPSERT_COLUMNS)
+        touched = fresh.select(*placed).distinct()
+        current = existing.join(F.broadcast(touched), ["buckets", "bucket"], "left_semi").select(*UPSERT_COLUMNS)
         fresh = ops.latest_per_week(current.unionByName(fresh))
-    merged = fresh.select(*UPSERT_COLUMNS, bucket).checkpoint(eager=True)
+    merged = fresh.select(*UPSERT_COLUMNS, *placed).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy("buckets", "bucket")
         .parquet(table)
     )
     return spark.read.parquet(table).select(*UPSERT_COLUMNS)
@@ -124,3 +134,13 @@ def weekly_series_upsert(spark: SparkSession, folder: str, table: str | None = N
     if table is not None:
         return merge_weekly_records(spark, valid, table)
     return ops.latest_per_week(valid).select(*UPSERT_COLUMNS)
+
+
+def weekly_outbreak_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a site's national count is unusually high for the season."""
+    return outlook.outbreak_alerts(weekly_series_upsert(spark, folder))
+
+
+def weekly_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's expected national counts of the coming 52 weeks, and of its last 52 for comparison."""
+    return outlook.seasonal_forecast(weekly_series_upsert(spark, folder))

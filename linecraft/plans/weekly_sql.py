@@ -74,3 +74,28 @@ WHERE r = 1"""
 
 VALID_WEEKLY_RECORDS_SQL = _VALID + """
 SELECT file_name, pos, week_start, arg, bsas, caba, mdza, stafe, cba FROM valid"""
+
+WEEKLY_OUTBREAK_ALERTS_SQL = f"""
+WITH current AS ({WEEKLY_SERIES_UPSERT_SQL}),
+past AS (
+  SELECT w.file_name, w.week_start, w.arg, count(p.arg) AS baseline_weeks, avg(p.arg) + 2 * stddev_samp(p.arg) AS threshold
+  FROM current w LEFT JOIN current p
+    ON p.file_name = w.file_name AND (w.week_start - p.week_start) IN (SELECT 7 * (52 * y + k) FROM range(1, 6) a(y), range(-1, 2) b(k))
+  GROUP BY ALL)
+SELECT file_name, week_start, arg, baseline_weeks, threshold, arg > threshold AS is_high FROM past"""
+
+WEEKLY_FORECAST_SQL = f"""
+WITH current AS (SELECT *, max(week_start) OVER (PARTITION BY file_name) AS latest FROM ({WEEKLY_SERIES_UPSERT_SQL})),
+wanted AS (
+  SELECT file_name, week_start, arg, latest - 364 AS known FROM current WHERE week_start > latest - 364
+  UNION ALL
+  SELECT file_name, CAST(latest + CAST(7 * k AS INTEGER) AS DATE), NULL, latest FROM current, range(1, 53) r(k) WHERE week_start = latest),
+weighed AS (
+  SELECT w.file_name, w.week_start, w.arg, c.arg AS past, pow(0.8, (c.latest - c.week_start) // 364) AS weight,
+         abs(dayofyear(w.week_start) - dayofyear(c.week_start)) AS apart
+  FROM wanted w LEFT JOIN current c ON c.file_name = w.file_name AND c.arg IS NOT NULL AND c.week_start <= w.known)
+SELECT file_name, week_start, arg,
+       coalesce(sum(weight * past) FILTER (WHERE apart <= 14 OR apart BETWEEN 351 AND 379)
+                  / sum(weight) FILTER (WHERE apart <= 14 OR apart BETWEEN 351 AND 379),
+                sum(weight * past) / sum(weight)) AS forecast
+FROM weighed GROUP BY ALL"""

@@ -1,6 +1,7 @@
 """Weekly parser and monthly means on hand-written lines, merges, and reference SQL."""
 
 import datetime
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,19 @@ def test_merge_is_idempotent_and_order_free(spark, sf01, workdir):
     assert sorted(tuple(r) for r in merged.collect()) == want
 
 
+def test_a_small_batch_rewrites_few_buckets(spark, workdir):
+    table = f"{workdir}/table"
+    counts = "1 arg, 1 bsas, 1 caba, 1 mdza, 1 stafe, 1 cba"
+    files = spark.range(40).selectExpr("concat('f', id) file_name", "DATE '2020-01-05' week_start", "1L pos", *counts.split(", "))
+    weekly_jobs.merge_weekly_records(spark, files, table, buckets=200)
+    parts = {p: p.stat().st_mtime_ns for p in pathlib.Path(table).glob("buckets=*/bucket=*/*.parquet")}
+    revised = files.where("file_name = 'f7'").withColumns({"pos": F.lit(2), "arg": F.lit(9)})
+    merged = weekly_jobs.merge_weekly_records(spark, revised, table)
+    left = {p: p.stat().st_mtime_ns for p in pathlib.Path(table).glob("buckets=*/bucket=*/*.parquet")}
+    assert len(set(parts.items()) - set(left.items())) == 1 and len(parts) > 30
+    assert sorted((r.file_name, r.arg) for r in merged.collect()) == sorted((f"f{i}", 9 if i == 7 else 1) for i in range(40))
+
+
 def test_ingest_splits_valid_and_rejected(spark, sf001, workdir):
     counts = weekly_jobs.weekly_series_parse(spark, sf001, output=f"{workdir}/weekly").first()
     parsed = weekly_jobs.weekly_series_parse(spark, sf001)
