@@ -81,6 +81,22 @@ def share_within(df: DataFrame, measure: str, group: Sequence[str] | str | None,
     return df.withColumn(name, (F.col(measure) / total).cast("double"))
 
 
+def add_totals(rows: DataFrame, key: str, measure: str | Column, name: str, share: int = 10_000) -> DataFrame:
+    """Add ``name``, the sum of ``measure`` over all rows with the same ``key``, where some keys have very many rows.
+
+    A plain join would send all rows of a frequent word to one task.  Keys that hold more than one in
+    ``share`` rows are therefore broadcast with their totals (there are fewer than ``share`` of them), and
+    only the rows of other keys are shuffled.  ``rows`` is read three times and should be checkpointed.  Rows with a NULL key are left out.
+    """
+    measure = F.col(measure) if isinstance(measure, str) else measure
+    totals = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(measure).alias(name), F.count(F.lit(1)).alias("_rows")).checkpoint()
+    n_rows = totals.agg(F.sum("_rows")).first()[0] or 0
+    is_frequent = F.col("_rows") * share > n_rows
+    frequent = F.broadcast(totals.where(is_frequent).drop("_rows"))
+    others = rows.join(frequent, key, "left_anti").join(totals.where(~is_frequent).drop("_rows"), key)
+    return rows.join(frequent, key).unionByName(others).select(*rows.columns, name)
+
+
 def approx_quantiles(
     df: DataFrame,
     value: str,

@@ -27,7 +27,7 @@ from linecraft.functions.text import (
     strip_whitespace,
     word_length,
 )
-from linecraft.operators.common import approx_distinct, count_by, drop_copies, top_k, top_k_per_group
+from linecraft.operators.common import add_totals, approx_distinct, count_by, drop_copies, top_k, top_k_per_group
 from linecraft.operators.numbering import number_rows
 
 BOOK_LINE_KEY = ["book_id", "line_no"]
@@ -167,6 +167,34 @@ def word_book_index(lines: DataFrame) -> DataFrame:
     )
 
 
+def book_word_weights(lines: DataFrame) -> DataFrame:
+    """How characteristic each word is of each book (TF-IDF): ``book_id, word, n, n_books, weight``.
+
+    ``weight`` is the word's share of the book's words times the natural logarithm of how many times
+    fewer books have the word than have any; a word found in every book weighs 0.
+    """
+    counts = count_by(words(lines, "book_id"), ["book_id", "word"]).checkpoint()
+    n_books = counts.agg(F.count_distinct("book_id")).first()[0]
+    known = add_totals(add_totals(counts, "word", F.lit(1), "n_books"), "book_id", "n", "_book_words")
+    weight = F.col("n") / F.col("_book_words") * F.log(F.lit(n_books) / F.col("n_books"))
+    return known.select("book_id", "word", "n", F.col("n_books").cast("bigint").alias("n_books"), weight.alias("weight"))
+
+
+def word_collocations(lines: DataFrame) -> DataFrame:
+    """Neighbouring words of a line: ``first_word, second_word``, how often (``n``) and ``lift``.
+
+    ``lift`` is how many times more often the pair occurs than if both words were placed by chance.
+    """
+    tokens = lines.select(clean_tokens(F.col("line")).alias("t")).where(F.size("t") > 1)
+    n_pairs = F.size("t") - 1
+    neighbours = F.arrays_zip(F.slice("t", 1, n_pairs).alias("first_word"), F.slice("t", 2, n_pairs).alias("second_word"))
+    pairs = count_by(tokens.select(F.inline(neighbours)), ["first_word", "second_word"]).checkpoint()
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    known = add_totals(add_totals(pairs, "first_word", "n", "_first"), "second_word", "n", "_second")
+    lift = F.col("n") * F.lit(float(total)) / (F.col("_first").cast("double") * F.col("_second"))
+    return known.select("first_word", "second_word", "n", lift.alias("lift"))
+
+
 def repeated_line_texts(lines: DataFrame) -> DataFrame:
     """Stripped, non-empty line texts found in two or more books."""
     texts = lines.select("book_id", strip_whitespace(F.col("line")).alias("text")).where(F.col("text") != "")

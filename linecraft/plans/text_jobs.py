@@ -104,6 +104,16 @@ def word_book_index(spark: SparkSession, folder: str) -> DataFrame:
     return ops.word_book_index(_lines(spark, folder))
 
 
+def book_word_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """How characteristic each word is of each book (TF-IDF)."""
+    return ops.book_word_weights(_lines(spark, folder))
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words stand next to each other more often than chance would have it."""
+    return ops.word_collocations(_lines(spark, folder))
+
+
 def repeated_line_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Line texts shared by two or more books."""
     return ops.repeated_line_texts(_lines(spark, folder))

@@ -97,3 +97,20 @@ INVERTED_INDEX_SQL = _CLEAN.replace(
 ) + """
 SELECT word, count(DISTINCT line_no) AS n_lines, list_sort(list(DISTINCT line_no)) AS line_nos
 FROM words GROUP BY word"""
+
+BOOK_WORD_WEIGHTS_SQL = _CLEAN + """
+, counts AS (SELECT book_id, word, count(*) AS n FROM words GROUP BY ALL)
+SELECT book_id, word, n, count(*) OVER (PARTITION BY word) AS n_books,
+       n / sum(n) OVER (PARTITION BY book_id)
+         * ln((SELECT count(DISTINCT book_id) FROM counts) / count(*) OVER (PARTITION BY word)) AS weight
+FROM counts"""
+
+WORD_COLLOCATIONS_SQL = _CLEAN + """
+, pairs AS (
+  SELECT first_word, second_word, count(*) AS n
+  FROM (SELECT unnest(toks[:-2]) AS first_word, unnest(toks[2:]) AS second_word FROM tokens WHERE len(toks) > 1)
+  GROUP BY ALL)
+SELECT first_word, second_word, n,
+       n * (sum(n) OVER ())::DOUBLE
+         / (sum(n) OVER (PARTITION BY first_word) * sum(n) OVER (PARTITION BY second_word)) AS lift
+FROM pairs"""

@@ -1,10 +1,13 @@
 """Text operators on hand-written words and lines, and the book jobs against reference SQL."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from linecraft.functions.text import clean_tokens, is_anagram, normalize_text, raw_tokens
 from linecraft.operators import text as ops
+from linecraft.operators.common import add_totals
 from linecraft.plans import text_jobs, text_sql
 from linecraft.sources import from_values
 from tests.oracle import assert_same
@@ -119,9 +122,53 @@ EXACT = [
     ("anagram_pair_check", text_sql.ANAGRAM_PAIR_CHECK_SQL, False),
     ("numbered_lines_export", text_sql.NUMBERED_LINES_SQL, False),
     ("inverted_index_job", text_sql.INVERTED_INDEX_SQL, False),
+    ("book_word_weights", text_sql.BOOK_WORD_WEIGHTS_SQL, False),
+    ("word_collocations", text_sql.WORD_COLLOCATIONS_SQL, False),
 ]
 
 
+def _books(spark, *lines):
+    return spark.createDataFrame([(book, i, line) for i, (book, line) in enumerate(lines)], "book_id bigint, line_no bigint, line string")
+
+
+def test_words_found_in_every_book_weigh_nothing(spark):
+    lines = _books(spark, (1, "the cat the"), (1, "The dog"), (2, "the bird"), (3, " ... "))
+    got = {(r.book_id, r.word): (r.n, r.n_books, r.weight) for r in ops.book_word_weights(lines).collect()}
+    assert got == {
+        (1, "the"): (3, 2, 0.0),
+        (1, "cat"): (1, 1, pytest.approx(math.log(2) / 5)),
+        (1, "dog"): (1, 1, pytest.approx(math.log(2) / 5)),
+        (2, "the"): (1, 2, 0.0),
+        (2, "bird"): (1, 1, pytest.approx(math.log(2) / 2)),
+    }
+
+
+def test_neighbours_on_one_line(spark):
+    lines = _books(spark, (1, "very very very old"), (1, "Old  - man"), (1, "old"), (2, "old man!"), (2, ""))
+    got = {(r.first_word, r.second_word): (r.n, r.lift) for r in ops.word_collocations(lines).collect()}
+    # five pairs: "very" comes first in three and second in two
+    assert got == {
+        ("very", "very"): (2, pytest.approx(2 * 5 / (3 * 2))),
+        ("very", "old"): (1, pytest.approx(1 * 5 / (3 * 1))),
+        ("old", "man"): (2, pytest.approx(2 * 5 / (2 * 2))),
+    }
+
+
+@pytest.mark.parametrize("share", [1, 4, 10_000])
+def test_totals_are_the_same_for_frequent_and_rare_keys(spark, share):
+    rows = spark.createDataFrame([("a", i) for i in range(8)] + [("b", 5), ("c", 7), (None, 3)], "k string, n bigint")
+    got = sorted((r.k, r.n, r.total) for r in add_totals(rows, "k", "n", "total", share=share).collect())
+    assert got == [("a", i, 28) for i in range(8)] + [("b", 5, 5), ("c", 7, 7)]
+
+
+def test_rows_of_frequent_words_are_not_shuffled_for_their_totals(spark):
+    rows = spark.range(100_000).selectExpr("if(id % 3 = 0, 'the', concat('w', id)) k", "1L n").checkpoint()
+    df = add_totals(rows, "k", "n", "total")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
 @pytest.mark.parametrize("name,sql,ordered", EXACT, ids=[e[0] for e in EXACT])
 def test_matches_reference_sql_on_odd_tables(spark, odd, name, sql, ordered):
     assert_same(getattr(text_jobs, name)(spark, odd), sql, odd, ordered=ordered)
