@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-import base64
 import os
 from functools import lru_cache
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linecraft.llm.byte_pairs import SPLIT_PATTERN, BytePairs, read_rank_file
 from linecraft.llm.columns import add_text_columns
 from linecraft.sources.tables import table_path
 
-#: How a rank vocabulary of byte pairs cuts a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Lengths are summed in blocks of so many, then over the blocks.
 BLOCK = 1024
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+def _encoder(ranks: bytes, pattern: str) -> BytePairs:
+    return BytePairs(read_rank_file(ranks), pattern)
 
 
 def add_token_count(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -33,8 +29,8 @@ def add_token_count(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PAT
     """
 
     def compute(texts: pa.Array) -> dict[str, object]:
-        encoding = _encoding(ranks, pattern)
-        return {"n_tokens": [len(encoding.encode_ordinary(t)) if t else 0 for t in texts.to_pylist()]}
+        encoder = _encoder(ranks, pattern)
+        return {"n_tokens": [len(encoder.encode(t)) if t else 0 for t in texts.to_pylist()]}
 
     return add_text_columns(documents, text, compute, "n_tokens bigint", keep)
 
@@ -54,6 +50,8 @@ def length_report(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
         .groupBy(F.col(length).alias("context"))
         .agg(F.count(F.lit(1)).alias("n_documents"))
         .withColumn("_block", F.floor(F.col("context") / BLOCK))
+        # It is used twice below, and the texts must not be encoded twice for it.
+        .checkpoint()
     )
     tokens = F.col("context") * F.col("n_documents")
     blocks = histogram.groupBy("_block").agg(F.sum("n_documents").alias("_n"), F.sum(tokens).alias("_tokens"))

@@ -12,6 +12,11 @@ def test_counts_whole_texts(spark):
     assert {r.doc_id: r.n_tokens for r in add_token_count(docs, RANKS).collect()} == {1: 3, 2: 2, 3: 0, 4: 0}
 
 
+def test_counts_texts_with_very_long_blanks(spark):
+    docs = spark.createDataFrame([(1, " " * 1_200_000 + "ab"), (2, "ab" + "\n" * 1_200_000)], "doc_id long, text string")
+    assert {r.doc_id: r.n_tokens for r in add_token_count(docs, RANKS).collect()} == {1: 1_200_001, 2: 1_200_001}
+
+
 def test_report_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(token_lengths, "BLOCK", 4)
     lengths = [0, 0, 1, 3, 3, 3, 4, 7, 8, 21, 21]
