@@ -42,36 +42,10 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(piece[1:-1], 16)]) if is_byte else piece.replace("▁", " ").encode() for piece, is_byte in pieces]
 
 
-def align_window(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Cut two token sequences over the same bytes at every byte where both have a token end."""
-    groups: list[tuple[list[int], list[int]]] = []
-    i = j = i_end = j_end = 0
-    while i < len(a):
-        first_i, first_j = i, j
-        i_end, j_end, i, j = i_end + a_sizes[a[i]], j_end + b_sizes[b[j]], i + 1, j + 1
-        while i_end != j_end:
-            if i_end < j_end:
-                i_end, i = i_end + a_sizes[a[i]], i + 1
-            else:
-                j_end, j = j_end + b_sizes[b[j]], j + 1
-        groups.append((a[first_i:i], b[first_j:j]))
-    return groups
-
-
-def overlaps(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> list[tuple[int, int]]:
-    """The pairs of tokens in one group whose bytes overlap."""
-    i = j = 0
-    i_end, j_end = a_sizes[a[0]], b_sizes[b[0]]
-    pairs = [(a[0], b[0])]
-    while i_end != j_end:
-        if i_end < j_end:
-            i += 1
-            i_end += a_sizes[a[i]]
-        else:
-            j += 1
-            j_end += b_sizes[b[j]]
-        pairs.append((a[i], b[j]))
-    return pairs
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All places of several ranges in a row."""
+    sizes = ends - begins
+    return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
 
 
 class Aligner:
@@ -85,39 +59,54 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.a_bytes = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
         self.b_bytes = piece_bytes(self.b)
-        self.sizes = tuple([len(t) for t in tokens] for tokens in (self.a_bytes, self.b_bytes))
-        self.a_sizes, self.b_sizes = map(np.array, self.sizes)
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
         self.a_spaced, self.b_spaced = (np.array([t.startswith(b" ") for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        # How an id is written inside a group and at the end of its side of it, first for a, then for b.
+        self.written = [f"{i}{end}" for i in range(len(self.a_bytes)) for end in ",|"]
+        self.written += [f"{i}{end}" for i in range(len(self.b_bytes)) for end in ",;"]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[tuple[bytes, bytes], int] = {}
-        self.groups: list[str] = []
+        self.groups: list[str] = []  # each with a ";" at its end
         self.n_groups = array("q")
         self.links = array("Q")  # pairs of ids in one number, window by window
         self.first_link = array("q", [0])
 
     def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both tokenizers for a space and each text; none where either changes the text."""
+        """Ids of both tokenizers for a space and each text; none where b changes the text (a works on its bytes and never does)."""
         a = [self.a.encode(" " + t) if t else [] for t in texts]
         b = self.b.encode([t or "" for t in texts], num_threads=1)
         for k, text in enumerate(texts):
             whole = (" " + text).encode() if text else b""
-            if b"".join(map(self.b_bytes.__getitem__, b[k])) != whole or b"".join(map(self.a_bytes.__getitem__, a[k])) != whole:
+            if b"".join(map(self.b_bytes.__getitem__, b[k])) != whole:
                 a[k], b[k] = [], []
         return a, b
 
-    def window(self, key: tuple[bytes, bytes]) -> int:
-        """The number under which the alignment of a window, given by its ids in 32 bits each, is remembered."""
-        number = self.known[key] = len(self.groups)
-        a, b = (np.frombuffer(ids, dtype=np.uint32).tolist() for ids in key)
-        aligned = align_window(a, b, *self.sizes)
-        self.groups.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in aligned))
-        self.n_groups.append(len(aligned))
-        for x, y in aligned:
-            self.links.extend(i << 32 | j for i, j in overlaps(x, y, *self.sizes))
-        self.first_link.append(len(self.links))
-        return number
+    def learn(self, a: np.ndarray, b: np.ndarray, a_edges: np.ndarray, b_edges: np.ndarray) -> None:
+        """Align new windows and remember them; the edges tell where each begins and ends among the ids (two rows)."""
+        a, b = a[_ranges(*a_edges)], b[_ranges(*b_edges)]
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        n_a, n_b = a_edges[1] - a_edges[0], b_edges[1] - b_edges[0]
+        window_ends = a_ends[np.cumsum(n_a) - 1]
+
+        # Between two neighbouring token ends, of whichever side, lies one token of each: these overlap.
+        ends = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, ends)].astype(np.uint64) << np.uint64(32) | b[np.searchsorted(b_ends, ends)].astype(np.uint64)
+        self.links.frombytes(links.tobytes())
+        self.first_link.frombytes((self.first_link[-1] + np.searchsorted(ends, window_ends, "right")).tobytes())
+
+        # A group ends where both sides have an end; its a ids are written before its b ids.
+        a_last, b_last = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        a_before, b_before = np.flatnonzero(a_last) + 1, np.concatenate([[0], np.flatnonzero(b_last) + 1])
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + b_before[a_group]] = 2 * a.astype(np.int64) + a_last
+        order[np.arange(len(b)) + a_before[b_group]] = 2 * (len(self.a_bytes) + b.astype(np.int64)) + b_last
+        written = list(map(self.written.__getitem__, order.tolist()))
+        edges = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
+        self.groups += ["".join(written[i:j]) for i, j in zip(edges[:-1], edges[1:], strict=True)]
+        self.n_groups.frombytes(np.diff(np.searchsorted(a_ends[a_last], window_ends, "right"), prepend=0).tobytes())
 
     def align(self, texts: pa.Array) -> dict[str, object]:
         """The columns of ``ALIGNED_SCHEMA`` for a few megabytes of text."""
@@ -133,21 +122,26 @@ class Aligner:
         b_cuts = b_spaces[np.isin(b_starts[b_spaces], a_starts[a_spaces], assume_unique=True)]
 
         a_ids, b_ids, known = a.tobytes(), b.tobytes(), self.known
-        a_edges, b_edges = (4 * np.append(cuts, len(ids)) for cuts, ids in ((a_cuts, a), (b_cuts, b)))
-        windows = []
-        for i, i_end, j, j_end in zip(a_edges[:-1].tolist(), a_edges[1:].tolist(), b_edges[:-1].tolist(), b_edges[1:].tolist(), strict=True):
-            key = (a_ids[i:i_end], b_ids[j:j_end])
+        a_edges, b_edges = np.append(a_cuts, len(a)), np.append(b_cuts, len(b))
+        windows, new, a_from, b_from = [], [], 0, 0
+        for a_to, b_to in zip((4 * a_edges[1:]).tolist(), (4 * b_edges[1:]).tolist(), strict=True):
+            key = (a_ids[a_from:a_to], b_ids[b_from:b_to])
             number = known.get(key)
-            windows.append(self.window(key) if number is None else number)
+            if number is None:
+                number = known[key] = len(known)
+                new.append(len(windows))
+            windows.append(number)
+            a_from, b_from = a_to, b_to
+        if new:
+            self.learn(a, b, *(np.stack([edges[new], edges[np.array(new) + 1]]) for edges in (a_edges, b_edges)))
 
         # Every text that has tokens begins with an anchor, so no window crosses texts.
         first = np.searchsorted(a_cuts, np.concatenate([[0], np.cumsum(n_a)]))
-        groups = [";".join(map(self.groups.__getitem__, windows[i:j])) for i, j in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+        groups = ["".join(map(self.groups.__getitem__, windows[i:j]))[:-1] for i, j in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
         numbers = np.array(windows, dtype=np.int64)
         in_window = np.frombuffer(self.first_link, dtype=np.int64)
         begins, n_links = in_window[numbers], in_window[numbers + 1] - in_window[numbers]
-        of_window = np.repeat(np.arange(len(numbers)), n_links)
-        places = np.arange(len(of_window)) + (begins - np.cumsum(n_links) + n_links)[of_window]
+        places = _ranges(begins, begins + n_links)
         links = np.frombuffer(self.links, dtype=np.uint64)[places] if len(places) else np.zeros(0, dtype=np.uint64)
         links_before = np.concatenate([[0], np.cumsum(n_links)])[first]
         groups_before = np.concatenate([[0], np.cumsum(np.frombuffer(self.n_groups, dtype=np.int64)[numbers])])[first] if len(numbers) else first
