@@ -4,13 +4,15 @@ Text belongs to the path of tags that leads to it.  Paths that carry much text a
 punctuation per node are content, as paragraphs are; paths with many short nodes
 are menus and lists of links.  The two ratios are smoothed along the page, fused
 and held against a threshold.  The article is the innermost element around the
-content nodes, and all of its blocks are returned.
+content nodes, or the article element that they stand in, and all of its blocks are returned.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from functools import cached_property
 from html.parser import HTMLParser
 
 import numpy as np
@@ -49,53 +51,75 @@ _CUT_TAG = re.compile(r"<[A-Za-z/!?][^<>]*$")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟।]")
 
 
-class _Block:
-    """Text without a block border inside, with the elements around it.
+class _Element:
+    """An element of a page, linked to the one around it; the page itself has number 0.
 
-    ``named`` has the numbers of those whose names speak of noise, and ``holders`` the ones among them with an article around the text.
+    Elements are numbered as they begin, so those inside one have the numbers up to its ``last``.
     """
 
-    def __init__(self, elements: tuple[tuple[int, str], ...], noise: bool, named: list[int], holders: list[int] | None) -> None:
-        self.elements, self.noise, self.named, self.holders, self.parts = elements, noise, named, holders, []
+    def __init__(self, number: int, tag: str, around: _Element | None, names: str = "") -> None:
+        self.number, self.tag, self.around, self.last = number, tag, around, number
+        is_article = tag in ("article", "main")
+        speaks_of_noise = tag not in ("", "html", "body") and bool(_NOISE_NAME.search(names))
+        #: Whether its own name speaks of noise, and the innermost such element from here outwards, articles aside.
+        self.named = speaks_of_noise
+        self.suspect = self if speaks_of_noise and not is_article else around.suspect if around else None
+        #: Whether it holds what readers wrote, or lies in such an element.
+        self.own_reply = self.suspect is self and bool(_REPLIES_NAME.search(names))
+        self.reply = self.own_reply or bool(around and around.reply)
+        #: The innermost article and the innermost block around text that stands here.
+        self.article = self if is_article and not speaks_of_noise else around.article if around else None
+        self.block = self if tag in _BLOCK or not around else around.block
+        #: Whether it, or one around it, is noise by its tag.
+        self.noise = False
+        #: A number for the tags that lead here.
+        self.path = 0
+
+    def holds(self, other: _Element) -> bool:
+        return self.number <= other.number <= self.last
+
+
+class _Block:
+    """Text without a block border inside, and the element that it stands in."""
+
+    def __init__(self, inside: _Element) -> None:
+        self.inside, self.parts = inside, []
 
-    @property
+    @cached_property
     def text(self) -> str:
+        """The whole text; to be read once the page has ended."""
         return " ".join("".join(self.parts).split())
 
-    @property
-    def path(self) -> str:
-        return "/".join(name for _, name in self.elements)
-
 
 class _Page(HTMLParser):
-    """Splits a page into blocks, tolerating tags that are never closed."""
+    """Splits a page into blocks, tolerating tags that are never closed, in time that grows with its length."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[int, str, bool]] = []  # number, tag, whether it or an outer element is noise by its tag
-        self.named: set[int] = set()  # elements whose names speak of noise
-        self.replies: set[int] = set()
-        self.count = 0
+        self.open = [_Element(0, "", None)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
+        self.paths: dict[tuple[int, str], int] = {}
+        self.elements = [self.open[0]]
         self.blocks: list[_Block] = []
         self.current: _Block | None = None
 
     def _close(self, at: int) -> None:
-        if any(tag in _BLOCK or noise or number in self.named for number, tag, noise in self.open[at:]):
-            self.current = None
-        del self.open[at:]
-
-    def _innermost(self, tags: set[str] | frozenset[str], stop: frozenset[str]) -> int:
-        for at in reversed(range(len(self.open))):
-            if self.open[at][1] in tags:
-                return at
-            if self.open[at][1] in stop:
-                return -1
-        return -1
+        while len(self.open) > at:
+            element = self.open.pop()
+            element.last = len(self.elements) - 1
+            self.places[element.tag].pop()
+            if element.tag in _BLOCK or element.noise or element.named:
+                self.current = None
+
+    def _innermost(self, tags: Iterable[str], stop: Iterable[str]) -> int:
+        """Where the innermost open element with one of the tags stands, if none of ``stop`` is inside it; else -1."""
+        at, barrier = (max((self.places[t][-1] for t in group if self.places[t]), default=-1) for group in (tags, stop))
+        return at if at > barrier else -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK and (at := self._innermost({"p"}, _SCOPE)) >= 0:
+        if tag in _BLOCK and (at := self._innermost(("p",), _SCOPE)) >= 0:
             self._close(at)
-        if tag in _CLOSES and (at := self._innermost(_CLOSES[tag], frozenset(["ul", "ol", "dl", "table", "select"]))) >= 0:
+        if tag in _CLOSES and (at := self._innermost(_CLOSES[tag], ("ul", "ol", "dl", "table", "select"))) >= 0:
             self._close(at)
         if tag in _BLOCK:
             self.current = None
@@ -103,22 +127,18 @@ class _Page(HTMLParser):
             self.current.parts.append(" ")
         if tag in _VOID:
             return
-        self.count += 1
-        outer = bool(self.open) and self.open[-1][2]
-        inside_article = any(t in ("article", "main") for _, t, _ in self.open)
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        named = tag not in ("html", "body") and bool(_NOISE_NAME.search(names))
-        noise = outer or tag in _NOISE or (tag == "header" and not inside_article)
-        if named:
-            self.named.add(self.count)
-            if _REPLIES_NAME.search(names):
-                self.replies.add(self.count)
-        if named or (noise and not outer):
+        around = self.open[-1]
+        element = _Element(len(self.elements), tag, around, " ".join(v for k, v in attrs if k in ("class", "id", "role") and v))
+        element.noise = around.noise or tag in _NOISE or (tag == "header" and not self.places["article"] and not self.places["main"])
+        element.path = self.paths.setdefault((around.path, tag), len(self.paths) + 1)
+        if element.named or element.noise > around.noise:
             self.current = None
-        self.open.append((self.count, tag, noise))
+        self.places[tag].append(len(self.open))
+        self.open.append(element)
+        self.elements.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        at = self._innermost({tag}, frozenset(["table"]) if tag not in _BLOCK else frozenset())
+        at = self._innermost((tag,), () if tag in _BLOCK else ("table",))
         if at >= 0:
             self._close(at)
         elif tag in _BLOCK:
@@ -128,16 +148,15 @@ class _Page(HTMLParser):
         if self.current is None:
             if not data.strip():
                 return
-            # The path ends at the block; bold or linked words inside it belong to the same node.
-            inner = max((k for k, (_, tag, _) in enumerate(self.open) if tag in _BLOCK), default=-1)
-            elements = tuple((number, tag) for number, tag, _ in self.open[: inner + 1])
-            article = max((k for k, (number, tag, _) in enumerate(self.open) if tag in ("article", "main") and number not in self.named), default=-1)
-            named = [number for number, tag, _ in self.open if number in self.named and tag not in ("article", "main")]
-            holders = [number for number in named if number < self.open[article][0]] if article >= 0 else None
-            self.current = _Block(elements, bool(self.open) and self.open[-1][2], named, holders)
+            self.current = _Block(self.open[-1])
             self.blocks.append(self.current)
         self.current.parts.append(data)
 
+    def close(self) -> None:
+        super().close()
+        self._close(1)
+        self.open[0].last = len(self.elements) - 1
+
 
 def without_noise(page: _Page) -> list[_Block]:
     """The blocks outside menus, forms, sidebars and the like.
@@ -147,23 +166,43 @@ def without_noise(page: _Page) -> list[_Block]:
     longer than the article, count only where an article is around them, and where an article stands outside all
     such elements, text alone spares none.
     """
-    blocks = [b for b in page.blocks if not b.noise and b.text]
-    if not any(b.named for b in blocks):
+    blocks = [b for b in page.blocks if not b.inside.noise and b.text]
+    if not any(b.inside.suspect for b in blocks):
         return blocks
+    # What each suspect element holds: text, punctuation, and text in articles inside it; 0 stands for the page.
     length, marks, articles = Counter(), Counter(), Counter()
+    free = False
     for block in blocks:
-        text = block.text
-        reply = not block.holders and not page.replies.isdisjoint(block.named)
-        for number in block.named if reply else (0, *block.named):  # 0: the whole page
-            length[number] += len(text)
-            marks[number] += len(_PUNCTUATION.findall(text))
-        if block.holders is not None:
-            for number in (0, *block.holders):
-                articles[number] += len(text)
-    free = any(b.holders is not None and not b.named for b in blocks)
-    most = lambda counts, number: 2 * counts[number] > counts[0]
-    spared = {n for n in length if (most(articles, n) or (not free and n not in page.replies and most(length, n))) and (most(marks, n) or not marks[0])}
-    return [b for b in blocks if spared.issuperset(b.named)]
+        text, inside = block.text, block.inside
+        n_marks = len(_PUNCTUATION.findall(text))
+        holder = inside.article.around.suspect if inside.article else None
+        if inside.suspect:
+            length[inside.suspect.number] += len(text)
+            marks[inside.suspect.number] += n_marks
+        if holder or not inside.reply:
+            length[0] += len(text)
+            marks[0] += n_marks
+        if inside.article:
+            articles[0] += len(text)
+            free |= inside.suspect is None
+            if holder:
+                articles[holder.number] += len(text)
+    suspects = [e for e in page.elements if e.suspect is e]
+    for element in reversed(suspects):
+        if outer := element.around.suspect:
+            for counts in (length, marks, articles):
+                counts[outer.number] += counts[element.number]
+
+    def most(counts: Counter[int], element: _Element) -> bool:
+        return 2 * counts[element.number] > counts[0]
+
+    spared: set[int] = set()
+    for element in suspects:
+        enough = most(articles, element) or (not free and not element.own_reply and most(length, element))
+        outer = element.around.suspect
+        if enough and (most(marks, element) or not marks[0]) and (outer is None or outer.number in spared):
+            spared.add(element.number)
+    return [b for b in blocks if b.inside.suspect is None or b.inside.suspect.number in spared]
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -173,10 +212,14 @@ def _smooth(values: np.ndarray) -> np.ndarray:
 
 
 def content_blocks(blocks: list[_Block], threshold: float) -> list[_Block]:
-    """The blocks of the article among all blocks that are not noise."""
-    paths: dict[str, list[int]] = {}
+    """The blocks of the article among all blocks that are not noise.
+
+    These are all blocks in the innermost element around the content: lists, tables and code belong to the article as
+    its paragraphs do.  Where an ``article`` or ``main`` element is around the content, it is that one.
+    """
+    paths: dict[int, list[int]] = {}
     for k, block in enumerate(blocks):
-        paths.setdefault(block.path, []).append(k)
+        paths.setdefault(block.inside.block.path, []).append(k)
     length, marks = np.zeros(len(blocks)), np.zeros(len(blocks))
     for members in paths.values():
         texts = [blocks[k].text for k in members]
@@ -185,14 +228,12 @@ def content_blocks(blocks: list[_Block], threshold: float) -> list[_Block]:
     fused = np.sqrt(_smooth(length) * (_smooth(marks) + 1))
     score = {path: fused[members].mean() for path, members in paths.items()}
     least = threshold * max(score.values())
-    chosen = [b for b in blocks if score[b.path] >= least]
-    around = chosen[0].elements
-    for block in chosen:
-        shared = 0
-        while shared < min(len(around), len(block.elements)) and around[shared] == block.elements[shared]:
-            shared += 1
-        around = around[:shared]
-    return [b for b in blocks if b.elements[: len(around)] == around]
+    chosen = sorted((b.inside.block for b in blocks if score[b.inside.block.path] >= least), key=lambda e: e.number)
+    around = chosen[0]
+    while not around.holds(chosen[-1]):
+        around = around.around
+    around = around.article or around
+    return [b for b in blocks if around.holds(b.inside)]
 
 
 def main_text(html: str | None, threshold: float = 0.3) -> str:
