@@ -28,7 +28,8 @@ def source_targets(sizes: DataFrame, schedules: tuple[tuple[float, float], ...],
     """Words to take from each source, from a table with one row per ``_source`` and its ``source_size``.
 
     The targets add up to all words.  They follow the schedules' integrals, but none exceeds
-    ``max_repeats`` times its source; what is cut off goes to the others by weight.
+    ``max_repeats`` times its source; what is cut off goes to the others by weight.  A schedule
+    may start or end at 0; a source that weighs nothing throughout gives nothing.
     """
     turn = Window.orderBy(F.col("_source").asc_nulls_last())
     pair = F.element_at(
@@ -42,23 +43,25 @@ def source_targets(sizes: DataFrame, schedules: tuple[tuple[float, float], ...],
         .withColumn("_most", F.col("source_size") * F.lit(float(max_repeats)))
     )
     # The sources that fill up first stand first, so those that are full are a prefix.
-    order = Window.orderBy(F.col("_most") / F.col("_weight"), F.col("_source").asc_nulls_last())
+    order = Window.orderBy(F.try_divide("_most", "_weight").asc_nulls_last(), F.col("_source").asc_nulls_last())
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     total, weights = F.sum("source_size").over(everything), F.sum("_weight").over(everything)
     left = total - F.coalesce(F.sum("_most").over(earlier), F.lit(0.0))
     open_weight = weights - F.coalesce(F.sum("_weight").over(earlier), F.lit(0.0))
-    filled = weighted.withColumn("_full", F.col("_most") * open_weight <= left * F.col("_weight")).withColumn("_total", total)
+    filled = weighted.withColumn("_full", (F.col("_weight") > 0) & (F.col("_most") * open_weight <= left * F.col("_weight"))).withColumn("_total", total)
     taken = F.sum(F.when(F.col("_full"), F.col("_most")).otherwise(0.0)).over(everything)
     rest = F.sum(F.when(F.col("_full"), 0.0).otherwise(F.col("_weight"))).over(everything)
-    share = F.when(F.col("_full"), F.col("_most")).otherwise(F.col("_weight") * (F.col("_total") - taken) / rest)
+    share = F.when(F.col("_full"), F.col("_most")).otherwise(F.coalesce(F.try_divide(F.col("_weight") * (F.col("_total") - taken), rest), F.lit(0.0)))
     return filled.select("_source", "source_size", share.alias("target"), "_start", "_end")
 
 
 def due(fraction: Column, start: Column, end: Column) -> Column:
     """The moment (0 to 1) by which a schedule has asked for this fraction of its source's words."""
     area = start + end
-    return area * fraction / (start + F.sqrt(start * start + (end - start) * area * fraction))
+    # Nothing is due before the run begins, even where the schedule starts at 0.
+    moment = F.try_divide(area * fraction, start + F.sqrt(F.greatest(start * start + (end - start) * area * fraction, F.lit(0.0))))
+    return F.coalesce(moment, F.lit(0.0))
 
 
 def plan_mixture(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -142,7 +143,15 @@ def find_spans(text: str) -> list[tuple[str, int, int, float, bool]]:
     """All personal data in a text, by kind and then place, with scores from 0 to 1."""
     fixed = fixed_spans(text)
     found = [(kind, start, end, 1.0, True) for kind, spans in fixed.items() for start, end in spans]
-    taken = sorted((start, end) for _, start, end, *_ in found)
+    # What is taken, as stretches in order that don't overlap, so that a new span is held against its neighbours only.
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end in sorted((start, end) for _, start, end, *_ in found):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for kind, pattern, prior, words in PROPOSALS:
         for start, end in _accounts(pattern, text) if kind == "iban" else (m.span() for m in pattern.finditer(text)):
             score = prior + _confirmed(kind, text[start:end])
@@ -150,9 +159,11 @@ def find_spans(text: str) -> list[tuple[str, int, int, float, bool]]:
                 continue
             if words.search(text, max(0, start - CONTEXT), start) or words.search(text, end, end + CONTEXT):
                 score += 0.3
-            if score >= LEAST_SCORE and not any(a < end and start < b for a, b in taken):
+            at = bisect_right(ends, start)
+            if score >= LEAST_SCORE and (at == len(starts) or end <= starts[at]):
                 found.append((kind, start, end, min(score, 1.0), False))
-                taken.append((start, end))
+                starts.insert(at, start)
+                ends.insert(at, end)
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

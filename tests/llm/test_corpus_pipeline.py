@@ -30,3 +30,22 @@ def test_stages_take_effect_and_leave_clean_documents(spark, workdir):
     assert Counter(r.doc_id for r in result.collect()) == ids[4]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, spark.read.parquet(f"{workdir}/documents.parquet").limit(0), workdir).count() == 0
+
+
+def test_columns_and_other_texts_under_an_id_stay(spark, workdir):
+    rng = random.Random(9)
+    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    copied, other = text(60), text(60)
+    rows = [(1, copied, 7), (2, copied, 8), (2, other, 9), (3, text(60), 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size int").selectExpr(
+        "*", "'en' lang", "'a' source", "size + 1 n_words", "size + 2 n_hit", "size + 3 target", "size + 4 kept"
+    )
+    spark.createDataFrame([(1, text(30))], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    want = {tuple(r) for r in docs.collect() if r.size != 8}
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, workdir)
+        assert docs.columns == columns
+        docs = spark.createDataFrame(docs.collect(), docs.schema)
+    assert {tuple(r) for r in docs.collect()} == want

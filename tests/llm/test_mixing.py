@@ -56,3 +56,11 @@ def test_order_follows_the_schedules(spark):
         own = [r.position for r in rows if r.source == f"s{k}"]
         first_half = (start + (start + end) / 2) / 2 / (start + end)
         assert abs(sum(p < 0.5 for p in own) / len(own) - first_half) < 0.01
+
+
+def test_schedules_may_start_or_end_at_zero(spark):
+    df = spark.range(3000).selectExpr("id AS doc_id", "'one two' AS text", "concat('s', id % 3) AS source")
+    rows = mix_documents(df, schedules=((0.0, 2.0), (2.0, 0.0), (0.0, 0.0))).collect()
+    half = {s: [r.position < 0.5 for r in rows if r.source == s] for s in ("s0", "s1", "s2")}
+    assert len(half["s0"]) == len(half["s1"]) == 1500 and not half["s2"]
+    assert sum(half["s0"]) == pytest.approx(375, abs=2) and sum(half["s1"]) == pytest.approx(1125, abs=2)

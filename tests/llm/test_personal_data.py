@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from linecraft.llm.personal_data import find_personal_data, find_spans, fixed_spans, luhn, mod97, personal_data
 
@@ -65,3 +66,13 @@ def test_digest(spark, workdir):
     assert one.spans == "email:2:8,ip:9:16,ip:21:28"
     assert one.base_sha256 == hashlib.sha256(one.spans.encode()).hexdigest()
     assert (two.n_email, two.spans, two.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
+
+
+def test_a_text_of_many_spans_takes_seconds():
+    text = "".join(f"account GB82WEST12345698765432, call +49 30 {1000000 + k} or x{k}@a.test " for k in range(100_000))
+    start = time.monotonic()
+    spans = find_spans(text)
+    assert time.monotonic() - start < 60
+    assert len(spans) == 300_000
+    ordered = sorted((s[1], s[2]) for s in spans)
+    assert all(a[1] <= b[0] for a, b in zip(ordered, ordered[1:]))
