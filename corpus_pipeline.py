@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linecraft.llm.decontaminate import find_passages
 from linecraft.llm.mixing import mix_documents
@@ -21,27 +22,45 @@ from linecraft.sources.tables import table_path
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def with_columns_aside(docs: DataFrame, used: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``work`` returns, with the columns of ``docs`` as they came.
+
+    ``work`` sees the ``used`` columns only.  The others travel in one column of their own, so what it computes can't replace them.
+    """
+    others = [c for c in docs.columns if c not in used]
+    aside = [F.struct(*[f"`{c}`" for c in others]).alias("_others")] if others else []
+    done = work(docs.select(*used, *aside))
+    return done.select(*[F.col("_others").getField(c).alias(c) if c in others else c for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that fail the quality rules."""
     labels = spark.read.parquet(table_path(folder, "labels"))
-    return judge(docs, labels).where("kept").select(*docs.columns)
+    return with_columns_aside(docs, ["doc_id", "text", "lang"], lambda d: judge(d, labels).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share most of their five-word shingles, keep the one with the smallest id."""
-    copies = group_similar(docs, width=5, percent=80).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Of documents that share most of their five-word shingles, keep the one with the smallest id.
+
+    A document is known by its id and text together, so another text under the same id stays.
+    """
+    keyed = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
+    groups = group_similar(keyed, key="_document", width=5, percent=80).select("_document", "component_id").distinct()
+    members = keyed.select("_document", "doc_id").distinct().join(groups, "_document")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_document")).alias("first")).select("first._document")
+    # Both steps need the documents together by key, so their texts are shuffled once.
+    return keyed.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that repeat a passage of the benchmark."""
     benchmark = spark.read.parquet(table_path(folder, "benchmark"))
-    return find_passages(docs, benchmark).where("n_hit = 0").select(*docs.columns)
+    return with_columns_aside(docs, ["doc_id", "text"], lambda d: find_passages(d, benchmark).where("n_hit = 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put the documents in training order; a source that is to weigh more repeats its documents."""
-    return mix_documents(docs).select(*docs.columns)
+    return with_columns_aside(docs, ["doc_id", "text", "source"], mix_documents)
 
 
 def shuffle_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
