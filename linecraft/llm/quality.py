@@ -2,9 +2,9 @@
 
 Fixed rules reject very short and very repetitive texts.  Each further rule
 rejects texts in which a share, such as symbols per word, lies above a cutoff.
-A cutoff may only be used in a stratum (by default a language) where labelled
-good documents prove that it rejects few of them: an exact binomial test,
-corrected for the number of strata, rules and cutoffs tried.
+Cutoffs may only be used in a stratum (by default a language) where labelled
+good documents prove that all of them together reject few: an exact binomial test,
+corrected for the number of strata and of sets of cutoffs that could be chosen.
 """
 
 from __future__ import annotations
@@ -110,37 +110,59 @@ def choose_cutoffs(
 ) -> DataFrame:
     """One row per stratum: ``_stratum_of`` and ``_cutoffs``, a map from rule to cutoff.
 
-    A cutoff is admitted when good labelled documents would, with the corrected
-    confidence, rarely be rejected in such low numbers if the true rate were above
-    ``max_false_rejection``.  Of the admitted ones, that with the most rejected
-    bad documents over rejected good ones is taken, the loosest on a tie; a rule that
-    gains nothing stays off.
+    For each rule, that cutoff is proposed which rejects the most bad labelled documents over good ones, the loosest on
+    a tie; a rule that gains nothing is left out.  Rules join in order of their gain, as long as good labelled documents
+    would rarely be rejected in such low numbers by all of them together if the true rate were above
+    ``max_false_rejection``.  The confidence is corrected for every set of cutoffs that could have been chosen in any stratum.
     """
     known = labels.select(F.col(key).alias("_key"), (F.col(quality) > 0).alias("_good")).where("_key IS NOT NULL AND _good IS NOT NULL")
-    held = measured.where(~base_failed()).join(known.distinct(), F.col(key) == F.col("_key"))
-    over = {f"{r}:{c}": _ratio(r) > c for r, (_, _, cutoffs) in RULES.items() for c in cutoffs}
-    counts = held.groupBy(F.col(stratum).alias("_stratum_of")).agg(
-        F.count_if("_good").alias("n_good"),
-        F.array(*[F.count_if(F.col("_good") & x) for x in over.values()]).alias("good"),
-        F.array(*[F.count_if(~F.col("_good") & x) for x in over.values()]).alias("bad"),
+    ratios = [_ratio(r).alias(r) for r in RULES]
+    held = (
+        measured.where(~base_failed())
+        .join(known.distinct(), F.col(key) == F.col("_key"))
+        .select(F.col(stratum).alias("_stratum_of"), "_good", *ratios)
+        .checkpoint()
     )
-    tests = counts.withColumn("n_tests", F.count(F.lit(1)).over(Window.partitionBy()) * len(over))
+    over = [F.col(r) > c for r, (_, _, cutoffs) in RULES.items() for c in cutoffs]
+    counts = held.groupBy("_stratum_of").agg(F.array(*[F.sum(F.when(x, F.when(F.col("_good"), -1).otherwise(1)).otherwise(0)) for x in over]).alias("gains"))
     names = [(r, c) for r, (_, _, cutoffs) in RULES.items() for c in cutoffs]
 
-    def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def propose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            chosen = []
+            proposed = []
             for row in frame.itertuples():
                 best: dict[str, tuple[int, float]] = {}
-                for (rule, cutoff), good, bad in zip(names, row.good, row.bad, strict=True):
-                    gain = (int(bad) - int(good), cutoff)
-                    admitted = binomial_tail(int(good), row.n_good, max_false_rejection) <= error / row.n_tests
-                    if admitted and gain[0] > 0 and gain > best.get(rule, (0, 0.0)):
-                        best[rule] = gain
-                chosen.append({rule: cutoff for rule, (_, cutoff) in best.items()})
+                for (rule, cutoff), gain in zip(names, row.gains, strict=True):
+                    if gain > 0 and (int(gain), cutoff) > best.get(rule, (0, 0.0)):
+                        best[rule] = (int(gain), cutoff)
+                order = sorted(best, key=lambda r: (-best[r][0], r))
+                proposed.append([{"rule": r, "cutoff": best[r][1]} for r in order])
+            yield pd.DataFrame({"_of": frame["_stratum_of"], "rules": proposed})
+
+    proposals = counts.mapInPandas(propose, "_of string, rules array<struct<rule:string,cutoff:double>>").checkpoint()
+    # The first proposed rule that rejects a document decides from which number of rules on it is lost.
+    values = F.create_map(*[x for r in RULES for x in (F.lit(r), F.col(r))])
+    rejects = F.transform("rules", lambda x: F.element_at(values, x["rule"]) > x["cutoff"])
+    lost = (
+        held.join(F.broadcast(proposals), F.col("_stratum_of") == F.col("_of"))
+        .where("_good")
+        .groupBy("_stratum_of", "rules")
+        .agg(F.count(F.lit(1)).alias("n_good"), F.array(*[F.count_if(F.array_position(rejects, True) == k + 1) for k in range(len(RULES))]).alias("lost"))
+    )
+    sets = math.prod(len(cutoffs) + 1 for _, _, cutoffs in RULES.values())
+    tests = lost.withColumn("n_tests", F.count(F.lit(1)).over(Window.partitionBy()) * sets)
+
+    def admit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            chosen = []
+            for row in frame.itertuples():
+                together = np.cumsum(row.lost)[: len(row.rules)]
+                passed = [binomial_tail(int(k), row.n_good, max_false_rejection) <= error / row.n_tests for k in together]
+                n = passed.index(False) if False in passed else len(passed)
+                chosen.append({r["rule"]: r["cutoff"] for r in row.rules[:n]})
             yield pd.DataFrame({"_stratum_of": frame["_stratum_of"], "_cutoffs": chosen})
 
-    return tests.mapInPandas(choose, "_stratum_of string, _cutoffs map<string,double>")
+    return tests.mapInPandas(admit, "_stratum_of string, _cutoffs map<string,double>")
 
 
 def judge(
@@ -156,8 +178,8 @@ def judge(
 ) -> DataFrame:
     """Add the measures, ``base_failed`` and ``kept`` to each document.
 
-    With a chance of at least 1 - ``error``, no rule in any stratum rejects more than
-    ``max_false_rejection`` of the good documents.  A stratum with too few labels
+    With a chance of at least 1 - ``error``, the chosen rules together reject no more than
+    ``max_false_rejection`` of the good documents in any stratum.  A stratum with too few labels
     to show that has only the fixed rules.  Null and empty texts have no words and
     fail the fixed rules; documents without a stratum form one of their own.
     Repeated rows are each judged, and the texts themselves are not shuffled.  The cutoffs

@@ -65,3 +65,25 @@ def test_cutoffs_need_proof(spark):
             assert row.kept
     none = judge(docs.limit(0), spark.createDataFrame([], "doc_id long, quality int"))
     assert none.count() == 0
+
+
+def test_rules_together_stay_within_the_bound(spark):
+    """Each of two rules would reject 3% of the good documents, and both together 6%."""
+    rng = random.Random(3)
+    prose = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40))
+    rows, labels = [], []
+    for k in range(8000):
+        text, bad = prose(), k % 2 == 0
+        if k % 4 == 0 or k % 200 in (1, 3, 5):
+            text = text.replace(" ", "%%% ")
+        elif k % 8 == 2 or k % 200 in (7, 9, 11):
+            text = text.upper()
+        rows.append((k, text, "aa"))
+        labels.append((k, 0 if bad else 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    lost = {r.doc_id for r in judge(docs, spark.createDataFrame(labels, "doc_id long, quality int")).where("NOT kept").collect()}
+    assert all(k in lost for k in range(0, 8000, 4))
+    assert not any(k % 8 == 2 for k in lost)
+    assert sum(k % 2 for k in lost) == 120
+    looser = judge(docs, spark.createDataFrame(labels, "doc_id long, quality int"), max_false_rejection=0.1)
+    assert looser.where("NOT kept").count() == 2000 + 1000 + 240
