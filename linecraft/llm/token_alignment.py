@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linecraft.llm.byte_pairs import BytePairs, read_byte_level_json
 from linecraft.llm.columns import add_text_columns, text_rows
+from linecraft.llm.words import mix
 from linecraft.session import fresh_work_dir
 from linecraft.sources.tables import table_path
 
@@ -28,7 +29,10 @@ if TYPE_CHECKING:
     import sentencepiece
 
 #: A task forgets its windows after so many, which bounds its memory.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+
+#: So many characters are aligned at once (a longer text stands alone); a token takes about 200 bytes while it is.
+CHARACTERS_AT_ONCE = 1_000_000
 
 #: So many pairs of ids are held in memory with their counts at once.
 PAIRS_IN_BLOCK = 2_000_000
@@ -48,6 +52,14 @@ def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
 
 
+def _window_prints(ids: np.ndarray, edges: np.ndarray, side: int) -> np.ndarray:
+    """A 64-bit number for each window, made of its ids and their places in it."""
+    if not len(ids):
+        return np.zeros(0, dtype=np.uint64)
+    place = np.arange(len(ids)) - np.repeat(edges[:-1], np.diff(edges))
+    return np.add.reduceat(mix(ids.astype(np.uint64) << np.uint64(32) | (4 * place + side).astype(np.uint64)), edges[:-1])
+
+
 class Aligner:
     """Two tokenizers and the windows that were aligned before."""
 
@@ -109,12 +121,20 @@ class Aligner:
         self.n_groups.frombytes(np.diff(np.searchsorted(a_ends[a_last], window_ends, "right"), prepend=0).tobytes())
 
     def align(self, texts: pa.Array) -> dict[str, object]:
-        """The columns of ``ALIGNED_SCHEMA`` for a few megabytes of text."""
+        """The columns of ``ALIGNED_SCHEMA`` for any number of texts."""
+        values = texts.to_pylist()
+        part = np.cumsum([len(t or "") for t in values], dtype=np.int64) // CHARACTERS_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(values)]
+        parts = [self.align_part(values[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
+        return {name: list(chain.from_iterable(p[name] for p in parts)) for name in parts[0]}
+
+    def align_part(self, texts: list[str | None]) -> dict[str, object]:
         if len(self.groups) > REMEMBERED:
             self.forget()
-        a_lists, b_lists = self.encode(texts.to_pylist())
+        a_lists, b_lists = self.encode(texts)
         n_a, n_b = (np.array([len(x) for x in lists], dtype=np.int64) for lists in (a_lists, b_lists))
         a, b = (np.fromiter(chain.from_iterable(lists), dtype=np.uint32, count=n.sum()) for lists, n in ((a_lists, n_a), (b_lists, n_b)))
+        del a_lists, b_lists  # far larger than the arrays
         # Both cover the same bytes, so places in the joined texts can be compared.
         a_starts, b_starts = (np.cumsum(sizes) - sizes for sizes in (self.a_sizes[a], self.b_sizes[b]))
         a_spaces, b_spaces = np.flatnonzero(self.a_spaced[a]), np.flatnonzero(self.b_spaced[b])
@@ -123,22 +143,27 @@ class Aligner:
 
         a_ids, b_ids, known = a.tobytes(), b.tobytes(), self.known
         a_edges, b_edges = np.append(a_cuts, len(a)), np.append(b_cuts, len(b))
-        windows, new, a_from, b_from = [], [], 0, 0
-        for a_to, b_to in zip((4 * a_edges[1:]).tolist(), (4 * b_edges[1:]).tolist(), strict=True):
-            key = (a_ids[a_from:a_to], b_ids[b_from:b_to])
+        # Most windows stand in these texts more than once; each is looked up once.
+        prints = _window_prints(a, a_edges, 1) + _window_prints(b, b_edges, 2)
+        _, distinct, same = np.unique(prints, return_index=True, return_inverse=True)
+        numbers, new = np.empty(len(distinct), dtype=np.int64), []
+        edges = [(4 * side[at]).tolist() for side in (a_edges, b_edges) for at in (distinct, distinct + 1)]
+        for k, (i, i_end, j, j_end) in enumerate(zip(*edges, strict=True)):
+            key = (a_ids[i:i_end], b_ids[j:j_end])
             number = known.get(key)
             if number is None:
                 number = known[key] = len(known)
-                new.append(len(windows))
-            windows.append(number)
-            a_from, b_from = a_to, b_to
+                new.append(k)
+            numbers[k] = number
         if new:
-            self.learn(a, b, *(np.stack([edges[new], edges[np.array(new) + 1]]) for edges in (a_edges, b_edges)))
+            fresh = distinct[new]
+            self.learn(a, b, *(np.stack([side[fresh], side[fresh + 1]]) for side in (a_edges, b_edges)))
+        numbers = numbers[same]
+        windows = numbers.tolist()
 
         # Every text that has tokens begins with an anchor, so no window crosses texts.
         first = np.searchsorted(a_cuts, np.concatenate([[0], np.cumsum(n_a)]))
         groups = ["".join(map(self.groups.__getitem__, windows[i:j]))[:-1] for i, j in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
-        numbers = np.array(windows, dtype=np.int64)
         in_window = np.frombuffer(self.first_link, dtype=np.int64)
         begins, n_links = in_window[numbers], in_window[numbers + 1] - in_window[numbers]
         places = _ranges(begins, begins + n_links)
