@@ -42,13 +42,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that share most of their five-word shingles, keep the one with the smallest id.
 
-    A document is known by its id and text together, so another text under the same id stays.
+    Another text under the same id stays.  Where there are any, documents are grouped by a key of id and text instead.
     """
+    texts_of_id = docs.groupBy("doc_id").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
+    if texts_of_id.where("n > 1 OR doc_id IS NULL").isEmpty():
+        copies = group_similar(docs, width=5, percent=80).where("component_id != doc_id").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
     keyed = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
     groups = group_similar(keyed, key="_document", width=5, percent=80).select("_document", "component_id").distinct()
     members = keyed.select("_document", "doc_id").distinct().join(groups, "_document")
     kept = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_document")).alias("first")).select("first._document")
-    # Both steps need the documents together by key, so their texts are shuffled once.
     return keyed.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).select(*docs.columns)
 
 
