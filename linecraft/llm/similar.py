@@ -235,23 +235,23 @@ def group_similar(documents: DataFrame, text: str = "text", key: str = "doc_id",
         "keys array<bigint>, size int, n_alone int, n_frequent int",
         keep=[key],
     )
-    placed = indexed.join(kinds.select(F.col("doc").alias(key)), key, "left_semi").select("*", F.posexplode("keys").alias("_place", "_key"))
+    placed = indexed.withColumnRenamed(key, "doc").join(kinds, "doc").select("*", F.posexplode("keys").alias("_place", "_key"))
     # How much a set can at most share with another one that has the key too.
     room = F.when(F.col("_place") < F.col("n_alone"), F.col("size") - F.col("_place")).otherwise(F.col("n_frequent"))
-    # The condition always holds.  It makes both uses of the entries need the same columns, so that Spark indexes the texts once.
-    entries = placed.select(F.col(key).alias("doc"), F.col("_key").alias("keys"), room.alias("room")).where("room > 0")
-    # Most keys belong to one set only; they go first.
-    common = entries.groupBy("keys").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("keys")
-    shared = entries.join(common, "keys", "left_semi").distinct().join(kinds, "doc").checkpoint()
-    member = F.struct("n", "parity", "room")
-    # The member with the most to share stands for its entry in the index.
-    least = F.min(F.struct((-F.col("room")).alias("less"), "doc", "n", "parity")).alias("head")
-    heads = shared.groupBy("keys").agg(least, (F.count(F.lit(1)) > 2).alias("crowded"))
+    entries = placed.select(F.col("_key").alias("keys"), "doc", "n", "parity", room.alias("room"))
+    # The member with the most to share stands for its entry in the index.  Most keys belong to one set only and are dropped here.
+    members = Window.partitionBy("keys").orderBy(F.col("room").desc(), "doc").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     led = (
-        shared.select("keys", "doc", member.alias("x"))
-        .join(heads.select("keys", F.col("head.doc").alias("head"), F.struct("head.n", "head.parity", (-F.col("head.less")).alias("room")).alias("y"), "crowded"), "keys")
-        .where("doc != head")
-        .select("keys", "doc", "head", "x", "crowded", _may_link("x", "y", percent).alias("close"))
+        entries.select(
+            "keys",
+            "doc",
+            F.struct("n", "parity", "room").alias("x"),
+            F.first(F.struct("doc", "n", "parity", "room")).over(members).alias("y"),
+            (F.count(F.lit(1)).over(members) > 2).alias("crowded"),
+        )
+        .where("doc != y.doc")
+        .select("keys", "doc", F.col("y.doc").alias("head"), "x", "crowded", _may_link("x", "y", percent).alias("close"))
+        .distinct()
         .checkpoint()
     )
     to_head = led.where("close").select(F.col("doc").alias("a"), F.col("head").alias("b"))
@@ -262,13 +262,15 @@ def group_similar(documents: DataFrame, text: str = "text", key: str = "doc_id",
     # An entry of two has no others.  Near copies share most of their keys: a pair that shares one of the keys just before
     # is left to that key, where both have at least as much room, so the first key they share always names it.
     earlier = Window.partitionBy("doc").orderBy(F.col("x.room").desc(), "keys").rowsBetween(-KEYS_BEFORE, -1)
-    named = (
-        led.where("crowded")
-        .join(groups.toDF("doc", "_own"), "doc", "left")
+    crowded = led.where("crowded")
+    grouped = (
+        crowded.join(groups.toDF("doc", "_own"), "doc", "left")
         .withColumn("before", F.collect_list("keys").over(earlier))
-        .join(groups.toDF("head", "_heads"), "head", "left")
-        .select("keys", "doc", "x", "before", F.coalesce("_own", "doc").alias("own"), F.coalesce("_heads", "head").alias("main"))
+        .select("keys", "doc", "x", "before", F.coalesce("_own", "doc").alias("own"))
     )
+    # An entry has one head, so its group is looked up once and not for each member.
+    heads = crowded.select("keys", "head").distinct().join(groups.toDF("head", "_heads"), "head", "left")
+    named = grouped.join(heads.select("keys", F.coalesce("_heads", "head").alias("main")), "keys")
     apart = named.where("own != main").select("keys", F.col("doc").alias("a"), F.col("own").alias("own_a"), "x", F.col("before").alias("before_a"))
     others = named.select("keys", F.col("doc").alias("b"), F.col("own").alias("own_b"), "main", F.col("x").alias("y"), F.col("before").alias("before_b"))
     further = (

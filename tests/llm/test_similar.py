@@ -53,6 +53,27 @@ def test_groups_equal_brute_force(spark, monkeypatch, least_frequent, width, per
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_index_entries_are_stored_once(spark, monkeypatch):
+    """The index is the largest table, and only entries that lead from a document to another one are kept."""
+    stored = []
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def record(df, *args):
+        saved = checkpoint(df, *args)
+        if "keys" in saved.columns:
+            stored.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(frame, "checkpoint", record)
+    text = " ".join(f"w{k}" for k in range(100))
+    rows = [(1, text), (2, text + " end"), (3, " ".join(f"v{k}" for k in range(100)))]
+    found = group_similar(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=90)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+    # Sets of 98 and 99 shingles are indexed by their first 10.
+    assert len(stored) == 1 and 0 < stored[0] <= 10
+
+
 def test_empty_table(spark):
     assert group_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
