@@ -2,8 +2,10 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from linecraft.llm.language_model import discounts, score_texts
 
@@ -83,6 +85,28 @@ def test_rare_words_have_a_context(spark):
     assert known > mixed + 2
 
 
+def test_parts_and_chunks_do_not_matter(spark):
+    """Texts in many small chunks, and frequent words shared by many parts, get the same scores."""
+    df = spark.createDataFrame(make_texts(), "doc_id long, text string").coalesce(2)
+    whole, cut = ({r.doc_id: r for r in score_texts(df, F.col("doc_id") < 100, **sizes).collect()} for sizes in ({}, {"chunk_bytes": 3000, "part_size": 300}))
+    assert whole.keys() == cut.keys()
+    for key, row in whole.items():
+        assert tuple(cut[key])[1:4] == tuple(row)[1:4]
+        assert tuple(cut[key])[4:] == pytest.approx(tuple(row)[4:])
+
+
+def test_kept_data_stays_small(spark):
+    """What is written between the steps takes less room than the texts, though nearly every pair of words is new."""
+    rng = random.Random(5)
+    rows = [(k, " ".join(f"word{int(rng.paretovariate(0.7)) % 5000}" for _ in range(500))) for k in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    written = lambda: sum(f.stat().st_size for f in folder.rglob("part-*"))
+    before = written()
+    assert score_texts(df, df).count() == len(rows)
+    assert written() - before < sum(len(text) for _, text in rows)
+
+
 def test_every_row_has_its_own_score(spark):
     """Rows without a key, and different texts under one key, stay apart."""
     rows = [(None, "a b c"), (None, "a"), (1, "b"), (1, "b a b a"), (1, "b")]
