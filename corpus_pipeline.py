@@ -15,7 +15,7 @@ from linecraft.llm.decontaminate import find_passages
 from linecraft.llm.mixing import mix_documents
 from linecraft.llm.quality import judge
 from linecraft.llm.sharding import shuffle_into_shards
-from linecraft.llm.similar import group_similar
+from linecraft.llm.similar import group_similar, split_by_ids
 from linecraft.session import fresh_work_dir
 from linecraft.sources.tables import table_path
 
@@ -43,11 +43,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Of documents that share most of their five-word shingles, keep the one with the smallest id.
 
     Another text under the same id stays.  Where there are any, documents are grouped by a key of id and text instead.
+    Otherwise only documents that may have to go are shuffled with their texts.
     """
-    texts_of_id = docs.groupBy("doc_id").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
+    texts_of_id = docs.groupBy("doc_id").agg(F.count_distinct(F.xxhash64("text")).alias("n"), F.count(F.lit(1)).alias("n_rows"))
     if texts_of_id.where("n > 1 OR doc_id IS NULL").isEmpty():
-        copies = group_similar(docs, width=5, percent=80).where("component_id != doc_id").select("doc_id")
-        return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+        copies = group_similar(docs, width=5, percent=80).where("component_id != doc_id").select("doc_id").checkpoint()
+        repeated = texts_of_id.where("n_rows > 1").select("doc_id")
+        doubtful, single = split_by_ids(docs, "doc_id", copies.union(repeated))
+        return doubtful.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns).union(single)
     keyed = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
     groups = group_similar(keyed, key="_document", width=5, percent=80).select("_document", "component_id").distinct()
     members = keyed.select("_document", "doc_id").distinct().join(groups, "_document")

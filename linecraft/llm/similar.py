@@ -28,7 +28,7 @@ from linecraft.sources.tables import table_path
 FREQUENT = 200_000
 #: Seen so often by tasks that met it repeatedly, a shingle is frequent.
 LEAST_FREQUENT = 10
-#: Places in the filter for documents that are in a candidate pair.
+#: Places in the filter for documents that a join may concern.
 FILTER_SLOTS = 1 << 22
 #: A pair that shares many keys is skipped where both members share one of so many keys just before.
 KEYS_BEFORE = 4
@@ -188,12 +188,21 @@ def _alike(pairs: DataFrame, sets: DataFrame, key: str, percent: int) -> DataFra
     return both.where(differ <= sizes - 2 * _least_shared(sizes, percent)).select("a", "b").distinct().checkpoint()
 
 
+def split_by_ids(rows: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the only column of ``ids``, and those whose key surely is not.
+
+    A filter of bounded size tells them apart, so no row is shuffled.
+    """
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS))
+    taken = F.broadcast(ids.select(slot(ids.columns[0]).alias("_slot")).distinct())
+    same = slot(rows[key]) == taken["_slot"]
+    return rows.join(taken, same, "left_semi"), rows.join(taken, same, "left_anti")
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
-    # Most documents are in no pair.  A filter of bounded size spares shuffling them; the joins below are exact.
-    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_SLOTS)).alias("_slot")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot("id")).distinct()
-    near = documents.select(key, text, slot(key)).join(F.broadcast(involved), "_slot", "left_semi")
+    # Most documents are in no pair and need not be shuffled; the joins below are exact.
+    near, _ = split_by_ids(documents.select(key, text), key, pairs.select(F.explode(F.array("a", "b"))))
     # Texts shuffle in less room than their shingles, which do not compress.
     left, right = near.select(F.col(key).alias("a"), F.col(text).alias("text_a")), near.select(F.col(key).alias("b"), F.col(text).alias("text_b"))
 

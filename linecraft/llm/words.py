@@ -20,7 +20,10 @@ import pyarrow.compute as pc
 PIECE_BYTES = 4_000_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _MASK = (1 << 64) - 1
+#: Bytes are hashed in blocks of this size, so a task keeps powers for the places in one block only.
+_BLOCK = 1 << 16
 
 
 def _byte_table(separators: list[int]) -> np.ndarray:
@@ -69,13 +72,16 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd multiplier and of its inverse modulo 2^64."""
-    up = np.full(size, _MULTIPLIER, dtype=np.uint64)
-    down = np.full(size, pow(_MULTIPLIER, -1, 1 << 64), dtype=np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base`` modulo 2^64."""
+    powers = np.full(size, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+@lru_cache(maxsize=2)
+def _block_powers(base: int) -> np.ndarray:
+    return _powers(base, _BLOCK)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +113,20 @@ def split_words(texts: pa.Array, is_word: np.ndarray = NOT_BLANK, lower: bool =
     finishes[:-1] &= ~inside[1:] | breaks[1:-1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
     # A word's hash is the sum of byte value times power of its place, taken from running sums.
-    size = 1 << max(PIECE_BYTES - 1, len(data)).bit_length()
-    up, down = _powers(size)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_values(lower)[data] * up[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    # The power of a place is that of its block times that of the place in the block.
+    blocks = len(data) // _BLOCK + 1
+    block_up, block_down = (_powers(pow(base, _BLOCK, 1 << 64), blocks) for base in (_MULTIPLIER, _INVERSE))
+    at_start, at_end = np.zeros(len(starts), dtype=np.uint64), np.zeros(len(ends), dtype=np.uint64)
+    total = np.zeros(1, dtype=np.uint64)
+    for k in range(blocks):
+        block = data[k * _BLOCK : (k + 1) * _BLOCK]
+        terms = _byte_values(lower)[block] * _block_powers(_MULTIPLIER)[: len(block)] * block_up[k : k + 1]
+        running = np.cumsum(np.concatenate([total, terms]))
+        total = running[-1:]
+        for places, found in ((starts, at_start), (ends, at_end)):
+            here = slice(*np.searchsorted(places, [k * _BLOCK, (k + 1) * _BLOCK]))
+            found[here] = running[places[here] - k * _BLOCK]
+    hashes = mix((at_end - at_start) * _block_powers(_INVERSE)[starts % _BLOCK] * block_down[starts // _BLOCK])
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
 
 
@@ -147,9 +162,11 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYT
 
 def sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many flags are set between each offset and the next."""
-    total = np.zeros(len(flags) + 1, dtype=np.int64)
-    np.cumsum(flags, out=total[1:])
-    return np.diff(total[offsets])
+    counts = np.zeros(len(offsets) - 1, dtype=np.int64)
+    filled = np.flatnonzero(np.diff(offsets))
+    if len(filled):
+        counts[filled] = np.add.reduceat(flags[: offsets[-1]], offsets[filled], dtype=np.int64)
+    return counts
 
 
 def repeated(values: np.ndarray, owners: np.ndarray) -> np.ndarray:

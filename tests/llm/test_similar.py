@@ -5,7 +5,7 @@ import pytest
 
 from linecraft.llm import similar
 from linecraft.llm.components import connected_components
-from linecraft.llm.similar import group_similar
+from linecraft.llm.similar import group_similar, split_by_ids
 
 
 def brute_force(rows, width, percent):
@@ -82,3 +82,10 @@ def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 200), (None, 3), (130, 129)]
     found = connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y").collect()
     assert {r.node: r.component for r in found} == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 131)}
+
+
+def test_rows_are_told_apart_by_ids_without_a_shuffle(spark):
+    rows = spark.range(1000).selectExpr("id", "concat('text ', id) text")
+    near, far = split_by_ids(rows, "id", spark.createDataFrame([(3,), (3,), (998,), (5000,)], "other long"))
+    assert {3, 998} <= {r.id for r in near.collect()} and near.count() < 20
+    assert sorted(r.id for r in near.union(far).collect()) == list(range(1000))
